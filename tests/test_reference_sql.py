@@ -1,0 +1,25 @@
+"""Every query with reference SQL returns the same rows and columns as the SQL."""
+
+import pytest
+
+from helpers import diff, duck, same_rows
+from wardflow import jobs
+from wardflow.plans.reference import reference_sql
+
+REFERENCE = reference_sql()
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_matches_reference_sql(spark, sf001, con, name):
+    df = getattr(jobs, name)(spark, sf001)
+    got = df.collect()
+    ref = con.execute(REFERENCE[name])
+    ref_cols = [d[0] for d in ref.description]
+    expected = ref.fetchall()
+    assert df.columns == ref_cols
+    assert same_rows(got, expected), diff(got, expected)

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.exprs import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from wardflow.plans import (
-    alerts, clinical, finance, flow, gold, medication, prepare, quality, readmissions,
-    records, silver, wards,
+    alerts, clinical, finance, flow, gold, medication, patients, prepare, quality,
+    readmissions, records, silver, warehouse, wards,
 )
-from wardflow.sources.feeds import Feeds
+from wardflow.sources.feeds import Feeds, feed_path
+from wardflow.sources.schemas import GROWING
+from wardflow.sources.store import fresh_dir, work_root
+from wardflow.streaming import queries as streams
 
 
 def _f(spark: SparkSession, data_dir: str) -> Feeds:
@@ -427,3 +430,88 @@ def check_constraints(spark, data_dir) -> DataFrame:
         "admissions", "doses", "vitals", "activities", "procedures")}
     tables["bed_inventory"] = prepare.bed_inventory(f.wards)
     return quality.check_constraints(tables)
+
+
+# --- loading, refresh, export ---------------------------------------------
+
+def bronze_ingest(spark, data_dir, run_ts=DEFAULT_RUN_TS, out_root: str | None = None):
+    """Bronze load of all twelve feeds into a new folder under the work root."""
+    out = out_root or fresh_dir(spark, "bronze")
+    return warehouse.bronze_ingest(spark, data_dir, out, run_ts)
+
+
+def warehouse_refresh(spark, data_dir, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS,
+                      out_root: str | None = None):
+    f = _f(spark, data_dir)
+    raw = {n: f.table(n) for n in ("admissions", "doses", "vitals", "activities", "patients",
+                                   "wards")}
+    out = out_root or fresh_dir(spark, "warehouse")
+    return warehouse.warehouse_refresh(spark, raw, out, as_of, run_ts)
+
+
+EXPORTED = ("wards", "diagnoses", "medications", "procedure_catalog", "staff", "patients",
+            "admissions", "doses", "vitals", "activities", "procedures")
+
+
+def csv_export(spark, data_dir, run_ts=DEFAULT_RUN_TS, out_root: str | None = None):
+    f = _f(spark, data_dir)
+    out = out_root or fresh_dir(spark, "csv")
+    return warehouse.csv_export(spark, {n: f.table(n) for n in EXPORTED}, out, run_ts)
+
+
+def deduplicate_admissions(spark, data_dir):
+    return warehouse.deduplicate_admissions(_f(spark, data_dir).admissions)
+
+
+def deduplicate_feeds(spark, data_dir, run_ts=DEFAULT_RUN_TS, out_root: str | None = None):
+    f = _f(spark, data_dir)
+    out = out_root or fresh_dir(spark, "dedup")
+    return warehouse.deduplicate_feeds(spark, {n: f.table(n) for n in GROWING}, out, run_ts)
+
+
+def late_arrivals(spark, data_dir):
+    f = _f(spark, data_dir)
+    return warehouse.late_arrivals({n: f.table(n) for n in warehouse.EVENT_TIME})
+
+
+# --- patient master data ------------------------------------------------------
+
+def patient_scd2(spark, data_dir):
+    f = _f(spark, data_dir)
+    return patients.patient_scd2(f.patients, f.patient_changes)
+
+
+def patient_identity_clusters(spark, data_dir):
+    work_root(spark)
+    return patients.patient_identity_clusters(_f(spark, data_dir).patients)
+
+
+# --- streams --------------------------------------------------------------------
+
+def admissions_upsert_stream(spark, data_dir, out_root: str | None = None):
+    out = out_root or fresh_dir(spark, "stays-stream")
+    return streams.admissions_upsert_stream(spark, feed_path(data_dir, "admissions"), out)
+
+
+def ward_census_stream(spark, data_dir, out_root: str | None = None):
+    out = out_root or fresh_dir(spark, "census-stream")
+    return streams.ward_census_stream(spark, feed_path(data_dir, "admissions"),
+                                      _f(spark, data_dir).wards, out)
+
+
+def patient_current_stream(spark, data_dir, out_root: str | None = None):
+    out = out_root or fresh_dir(spark, "patients-stream")
+    return streams.patient_current_stream(spark, feed_path(data_dir, "patient_changes"),
+                                          _f(spark, data_dir).patients, out)
+
+
+def dose_stream_ward_adherence(spark, data_dir, out_root: str | None = None):
+    f = _f(spark, data_dir)
+    out = out_root or fresh_dir(spark, "doses-stream")
+    return streams.dose_stream_ward_adherence(spark, feed_path(data_dir, "doses"),
+                                              f.admissions, f.wards, out)
+
+
+def vitals_stream_alerts(spark, data_dir, out_root: str | None = None):
+    out = out_root or fresh_dir(spark, "vitals-stream")
+    return streams.vitals_stream_alerts(spark, feed_path(data_dir, "vitals"), out)

@@ -93,3 +93,19 @@ def next_in_sequence(rows: DataFrame, key: str, day: str, tiebreak: str,
     chosen = F.coalesce(F.col("_nxt"), F.col("_next_day_first"))
     return (joined.select("*", *[chosen.getField(c).alias(prefix + c) for c in cols])
             .drop("_nxt", "_next_day_first"))
+
+
+def rank_in_sequence(rows: DataFrame, key: str, day: str, tiebreak: str,
+                     out: str = "position") -> DataFrame:
+    """1-based position of each row within its key under the order (day, tiebreak).
+
+    Rows before a day are counted per (key, day) and summed over a window of
+    days; only rows of the same day are ranked together.
+    """
+    per_day = rows.groupBy(key, day).agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    within = Window.partitionBy(key, day).orderBy(tiebreak)
+    return (rows.join(offsets.select(key, day, "_before"), [key, day])
+            .withColumn(out, (F.col("_before") + F.row_number().over(within)).cast("int"))
+            .drop("_before"))
