@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.functions.exprs import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from wardflow.plans import (
     alerts, clinical, finance, flow, gold, medication, patients, prepare, quality,
-    readmissions, records, silver, warehouse, wards,
+    readmissions, records, risk, silver, warehouse, wards,
 )
 from wardflow.sources.feeds import Feeds, feed_path
 from wardflow.sources.schemas import GROWING
@@ -515,3 +515,10 @@ def dose_stream_ward_adherence(spark, data_dir, out_root: str | None = None):
 def vitals_stream_alerts(spark, data_dir, out_root: str | None = None):
     out = out_root or fresh_dir(spark, "vitals-stream")
     return streams.vitals_stream_alerts(spark, feed_path(data_dir, "vitals"), out)
+
+
+# --- readmission risk model ---------------------------------------------------
+
+def readmission_risk_scores(spark, data_dir, as_of=DEFAULT_AS_OF):
+    f = _f(spark, data_dir)
+    return risk.readmission_risk_scores(f.admissions, f.patients, f.wards, f.diagnoses, as_of)

@@ -109,3 +109,42 @@ def rank_in_sequence(rows: DataFrame, key: str, day: str, tiebreak: str,
     return (rows.join(offsets.select(key, day, "_before"), [key, day])
             .withColumn(out, (F.col("_before") + F.row_number().over(within)).cast("int"))
             .drop("_before"))
+
+
+def earliest_next_date(rows: DataFrame, key: str, end: str, start: str,
+                       out: str = "next_start") -> DataFrame:
+    """Forward as-of join of a table with itself.
+
+    For every row adds ``out``: the smallest ``start`` among rows of the same
+    ``key`` with ``start`` strictly after this row's ``end``; null if none.
+    The mirror image of :func:`latest_prior_date`, on the same per-day fold.
+    """
+    k = F.col(key)
+    ev_end = rows.where(k.isNotNull() & F.col(end).isNotNull()).select(
+        k.alias("_k"), F.col(end).alias("_day"), F.lit(True).alias("_is_end"),
+        F.lit(False).alias("_is_start"))
+    ev_start = rows.where(k.isNotNull() & F.col(start).isNotNull()).select(
+        k.alias("_k"), F.col(start).alias("_day"), F.lit(False).alias("_is_end"),
+        F.lit(True).alias("_is_start"))
+    days = (ev_end.unionByName(ev_start).groupBy("_k", "_day")
+            .agg(F.max("_is_end").alias("_is_end"), F.max("_is_start").alias("_is_start")))
+    after = Window.partitionBy("_k").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    answers = (days.withColumn(out, F.min(F.when(F.col("_is_start"), F.col("_day"))).over(after))
+               .where(F.col("_is_end")).select("_k", "_day", out))
+    cond = (k == F.col("_k")) & (F.col(end) == F.col("_day"))
+    return rows.join(answers, cond, "left").drop("_k", "_day")
+
+
+def count_in_prior_days(rows: DataFrame, key: str, day: str, days: int,
+                        out: str = "prior_count") -> DataFrame:
+    """Rows of the same key whose ``day`` lies in the ``days`` days before this row's day.
+
+    Counted on one row per (key, day) with a range window over day numbers,
+    so the window never holds more rows than there are calendar days.
+    """
+    per_day = (rows.where(F.col(key).isNotNull() & F.col(day).isNotNull())
+               .groupBy(key, day).agg(F.count("*").alias("_n"))
+               .withColumn("_dn", F.datediff(F.col(day), F.lit("1970-01-01").cast("date"))))
+    span = Window.partitionBy(key).orderBy("_dn").rangeBetween(-days, -1)
+    counted = per_day.withColumn(out, F.coalesce(F.sum("_n").over(span), F.lit(0)))
+    return rows.join(counted.select(key, day, out), [key, day], "left")

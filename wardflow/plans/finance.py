@@ -53,9 +53,8 @@ def department_yield(admissions: DataFrame, wards: DataFrame, as_of=DEFAULT_AS_O
 def top_procedures(procedures: DataFrame, procedure_catalog: DataFrame, as_of=DEFAULT_AS_OF,
                    n: int = 20) -> DataFrame:
     """Procedures with the highest charges over ninety days."""
-    p = once_by(procedures, "procedure_event_id",
-                ["procedure_id", "actual_datetime", "procedure_charges", "duration_minutes"]).where(
-        F.col("actual_datetime") >= midnight_days_before(as_of, 90))
+    p = once_by(procedures.where(F.col("actual_datetime") >= midnight_days_before(as_of, 90)),
+                "procedure_event_id", ["procedure_id", "procedure_charges", "duration_minutes"])
     per = p.groupBy("procedure_id").agg(
         F.count("*").alias("performed"),
         F.sum(cents_long("procedure_charges")).alias("_cents"),

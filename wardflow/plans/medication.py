@@ -1,9 +1,11 @@
 """Medication administration analytics.
 
-Doses are the largest feed.  Each query de-duplicates re-sent doses by
-``mar_id``, folds them to one row per stay (and status or hour where
-needed) and only then joins the much smaller stay table and the ward
-catalog, so the dose rows are shuffled once.
+Doses are the largest feed.  Each query first narrows it (time window
+pushed into the scan, status reduced to a flag or small code), then removes
+re-sent copies by ``mar_id`` (copies are identical, so filtering first
+changes nothing), folds the doses to one row per stay (and status or hour
+where needed) and only then joins the much smaller stay table and the ward
+catalog.
 """
 
 from __future__ import annotations
@@ -20,6 +22,13 @@ from wardflow.plans.common import catalog, latest_days, once_by, stays
 ERROR_STATUSES = ("Missed", "Refused", "Held")
 
 
+def _status_code() -> F.Column:
+    """Status as a small code: 0 given, 1 missed, 2 refused, 3 held, -1 anything else."""
+    st = F.upper(F.trim("status"))
+    return (F.when(st == "GIVEN", 0).when(st == "MISSED", 1).when(st == "REFUSED", 2)
+            .when(st == "HELD", 3).otherwise(-1))
+
+
 def _stay_wards(admissions: DataFrame, wards: DataFrame, ward_cols=("ward_name",)) -> DataFrame:
     s = stays(admissions, ["ward_id"])
     return s.join(catalog(wards.select("ward_id", *ward_cols)), "ward_id").select(
@@ -34,9 +43,10 @@ def _per_stay(doses: DataFrame, extra_keys=(), **aggs) -> DataFrame:
 def adherence_by_ward(doses: DataFrame, admissions: DataFrame, wards: DataFrame,
                       days: int = 30) -> DataFrame:
     """Given share of doses per ward over the latest 30 days of scheduled doses."""
-    d = latest_days(once_by(doses, "mar_id", ["admission_id", "scheduled_datetime", "status"]),
-                    "scheduled_datetime", days)
-    per_stay = _per_stay(d, total=F.count("*"), given=F.count_if(is_given()))
+    recent = latest_days(doses.select("mar_id", "admission_id", "scheduled_datetime",
+                                      is_given().alias("given")), "scheduled_datetime", days)
+    d = once_by(recent, "mar_id", ["admission_id", "given"])
+    per_stay = _per_stay(d, total=F.count("*"), given=F.count_if("given"))
     out = (per_stay.join(_stay_wards(admissions, wards), "admission_id")
            .groupBy("ward_name")
            .agg(F.sum("total").alias("total_doses"), F.sum("given").alias("given_doses"))
@@ -48,13 +58,14 @@ def adherence_by_ward(doses: DataFrame, admissions: DataFrame, wards: DataFrame,
 def dose_status_by_ward(doses: DataFrame, admissions: DataFrame, wards: DataFrame,
                         as_of=DEFAULT_AS_OF) -> DataFrame:
     """Seven-day dose outcomes per ward."""
-    d = once_by(doses, "mar_id", ["admission_id", "scheduled_datetime", "status"]).where(
-        F.col("scheduled_datetime") >= midnight_days_before(as_of, 7))
-    st = F.upper(F.trim("status"))
+    recent = doses.where(F.col("scheduled_datetime") >= midnight_days_before(as_of, 7)).select(
+        "mar_id", "admission_id", _status_code().alias("code"))
+    d = once_by(recent, "mar_id", ["admission_id", "code"])
+    code = F.col("code")
     per_stay = _per_stay(
-        d, total=F.count("*"), given=F.count_if(st == "GIVEN"),
-        missed=F.count_if(st == "MISSED"), refused=F.count_if(st == "REFUSED"),
-        held=F.count_if(st == "HELD"))
+        d, total=F.count("*"), given=F.count_if(code == 0),
+        missed=F.count_if(code == 1), refused=F.count_if(code == 2),
+        held=F.count_if(code == 3))
     sums = [F.sum(c).alias(c) for c in ("total", "given", "missed", "refused", "held")]
     out = (per_stay.join(_stay_wards(admissions, wards), "admission_id")
            .groupBy("ward_id", "ward_name").agg(*sums)
@@ -66,14 +77,12 @@ def dose_status_by_ward(doses: DataFrame, admissions: DataFrame, wards: DataFram
 def dose_errors(doses: DataFrame, admissions: DataFrame, wards: DataFrame,
                 days: int = 60) -> DataFrame:
     """Missed, refused and held doses per ward over the latest 60 days of scheduled doses."""
-    d = latest_days(once_by(doses, "mar_id", ["admission_id", "scheduled_datetime", "status"]),
-                    "scheduled_datetime", days)
-    st = F.upper(F.trim("status"))
-    label = F.when(st == "MISSED", "Missed").when(st == "REFUSED", "Refused").when(
-        st == "HELD", "Held")
-    per_stay = (d.withColumn("_label", label).where(F.col("_label").isNotNull())
-                .groupBy("admission_id", F.col("_label").alias("status"))
-                .agg(F.count("*").alias("error_count")))
+    recent = latest_days(doses.select("mar_id", "admission_id", "scheduled_datetime",
+                                      _status_code().alias("code")), "scheduled_datetime", days)
+    d = once_by(recent.where(F.col("code") >= 1), "mar_id", ["admission_id", "code"])
+    per_stay = (d.groupBy("admission_id", "code").agg(F.count("*").alias("error_count"))
+                .withColumn("status", F.element_at(F.array(*[F.lit(s) for s in ERROR_STATUSES]),
+                                                   F.col("code"))))
     out = (per_stay.join(_stay_wards(admissions, wards), "admission_id")
            .groupBy("ward_name", "status").agg(F.sum("error_count").alias("error_count")))
     return conform(out, "ward_name string, status string, error_count bigint")
@@ -82,8 +91,9 @@ def dose_errors(doses: DataFrame, admissions: DataFrame, wards: DataFrame,
 def top_medications(doses: DataFrame, medications: DataFrame, days: int = 90,
                     n: int = 15) -> DataFrame:
     """Most administered drugs over the latest 90 days of scheduled doses, any status."""
-    d = latest_days(once_by(doses, "mar_id", ["medication_id", "scheduled_datetime"]),
-                    "scheduled_datetime", days)
+    recent = latest_days(doses.select("mar_id", "medication_id", "scheduled_datetime"),
+                         "scheduled_datetime", days)
+    d = once_by(recent, "mar_id", ["medication_id"])
     per_drug = d.groupBy("medication_id").agg(F.count("*").alias("doses"))
     meds = catalog(medications.select("medication_id", "drug_name", "drug_class",
                                       cents("cost_per_unit").alias("_unit")))
@@ -100,19 +110,21 @@ def dose_timing_by_hour(doses: DataFrame, days: int = 30) -> DataFrame:
 
     ``on_time_rate`` is the given share; administration time is not used.
     """
-    d = latest_days(once_by(doses, "mar_id", ["scheduled_datetime", "status"]),
-                    "scheduled_datetime", days)
-    out = (d.groupBy(F.hour("scheduled_datetime").alias("hour"))
-           .agg(F.count("*").alias("scheduled"), F.count_if(is_given()).alias("given"))
+    recent = latest_days(doses.select("mar_id", "scheduled_datetime", is_given().alias("given")),
+                         "scheduled_datetime", days)
+    d = once_by(recent.withColumn("hour", F.hour("scheduled_datetime")), "mar_id",
+                ["hour", "given"])
+    out = (d.groupBy("hour")
+           .agg(F.count("*").alias("scheduled"), F.count_if("given").alias("given"))
            .withColumn("on_time_rate", ratio(F.col("given"), F.col("scheduled"))))
     return conform(out, "hour int, scheduled bigint, given bigint, on_time_rate double")
 
 
 def drug_class_cost(doses: DataFrame, medications: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Thirty-day cost of given doses per drug class."""
-    d = (once_by(doses, "mar_id", ["patient_id", "medication_id", "scheduled_datetime",
-                                   "status"])
-         .where((F.col("scheduled_datetime") >= midnight_days_before(as_of, 30)) & is_given()))
+    d = once_by(doses.where((F.col("scheduled_datetime") >= midnight_days_before(as_of, 30))
+                            & is_given()),
+                "mar_id", ["patient_id", "medication_id"])
     meds = catalog(medications.select("medication_id", "drug_class",
                                       cents_long("cost_per_unit").alias("_unit_cents")))
     out = (d.join(meds, "medication_id")

@@ -96,10 +96,10 @@ def _staff_names(staff: DataFrame, key: str, name: str) -> DataFrame:
 def stay_medications(doses: DataFrame, medications: DataFrame, staff: DataFrame,
                      as_of=DEFAULT_AS_OF, keys: DataFrame | None = None) -> DataFrame:
     """Medication chart of each stay for the last three days, newest first."""
-    d = once_by(doses, "mar_id", ["admission_id", "medication_id", "administered_by_staff_id",
-                                  "scheduled_datetime", "administered_datetime", "dosage",
-                                  "route", "status", "reason_if_not_given"]).where(
-        F.col("scheduled_datetime") >= midnight_days_before(as_of, 3))
+    recent = doses.where(F.col("scheduled_datetime") >= midnight_days_before(as_of, 3))
+    d = once_by(recent, "mar_id", ["admission_id", "medication_id", "administered_by_staff_id",
+                                   "scheduled_datetime", "administered_datetime", "dosage",
+                                   "route", "status", "reason_if_not_given"])
     d = restrict_to(d, keys, "admission_id")
     meds = catalog(medications.select("medication_id", "drug_name", "dosage_form"))
     out = (d.join(meds, "medication_id")
@@ -123,8 +123,8 @@ VITAL_MEASURES = ("blood_pressure_systolic", "blood_pressure_diastolic", "heart_
 def stay_vitals(vitals: DataFrame, as_of=DEFAULT_AS_OF,
                 keys: DataFrame | None = None) -> DataFrame:
     """Vital-sign chart of each stay for the last three days, values as recorded."""
-    v = once_by(vitals, "vital_id", ["admission_id", "recorded_datetime", *VITAL_MEASURES]).where(
-        F.col("recorded_datetime") >= midnight_days_before(as_of, 3))
+    recent = vitals.where(F.col("recorded_datetime") >= midnight_days_before(as_of, 3))
+    v = once_by(recent, "vital_id", ["admission_id", "recorded_datetime", *VITAL_MEASURES])
     out = (restrict_to(v, keys, "admission_id")
            .orderBy(F.col("recorded_datetime").desc(), F.col("vital_id").desc()))
     return conform(out, "admission_id bigint, vital_id bigint, recorded_datetime timestamp_ntz, "
@@ -137,11 +137,10 @@ def stay_activities(activities: DataFrame, staff: DataFrame, keys: DataFrame | N
                     n: int = 7) -> DataFrame:
     """Latest seven daily assessments of each stay with recorder and mean meal intake."""
     meals = ["breakfast_percent_consumed", "lunch_percent_consumed", "dinner_percent_consumed"]
-    a = once_by(activities, "activity_id", ["admission_id", "activity_date", "mobility_score",
-                                            "self_care_score", "pain_level", "mood",
-                                            "mental_status", "comments",
-                                            "recorded_by_staff_id", *meals]).where(
-        F.col("activity_date").isNotNull())
+    a = once_by(activities.where(F.col("activity_date").isNotNull()), "activity_id",
+                ["admission_id", "activity_date", "mobility_score", "self_care_score",
+                 "pain_level", "mood", "mental_status", "comments", "recorded_by_staff_id",
+                 *meals])
     a = restrict_to(a, keys, "admission_id")
     ranked = top_n_per_key(a, "admission_id", [F.col("activity_date").desc(),
                                                F.col("activity_id").desc()], n)
