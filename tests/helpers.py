@@ -42,3 +42,19 @@ def diff(spark_rows, ref_rows, limit: int = 5) -> str:
 
 def same_rows(spark_rows, ref_rows) -> bool:
     return rows_of(spark_rows) == rows_of(ref_rows)
+
+
+def make(spark, feed: str, rows: list[dict]):
+    """A small DataFrame of ``feed`` with the declared schema; missing columns are null."""
+    from wardflow.sources.schemas import schema
+    sch = schema(feed)
+    data = [tuple(r.get(f.name) for f in sch.fields) for r in rows]
+    return spark.createDataFrame(data, sch)
+
+
+def d(text: str) -> dt.date:
+    return dt.date.fromisoformat(text)
+
+
+def ts(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text)

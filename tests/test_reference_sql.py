@@ -23,3 +23,25 @@ def test_matches_reference_sql(spark, sf001, con, name):
     expected = ref.fetchall()
     assert df.columns == ref_cols
     assert same_rows(got, expected), diff(got, expected)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(sf001):
+    import os
+    path = os.path.join(os.path.dirname(sf001), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows folder next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+    df = getattr(jobs, name)(spark, odd_dir)
+    got = df.collect()
+    expected = odd_con.execute(REFERENCE[name]).fetchall()
+    assert same_rows(got, expected), diff(got, expected)

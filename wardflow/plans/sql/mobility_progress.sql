@@ -9,8 +9,8 @@ w AS (SELECT a.* FROM a JOIN s ON s.admission_id = a.admission_id
         AND a.patient_id IN (SELECT patient_id FROM p)),
 g AS (SELECT patient_id, count(*) AS n, min(activity_date) AS fd, max(activity_date) AS ld,
              min(mobility_score) AS mn, max(mobility_score) AS mx,
-             arg_min(mobility_score, (activity_date, activity_id)) AS first_score,
-             arg_max(mobility_score, (activity_date, activity_id)) AS last_score,
+             first(mobility_score ORDER BY activity_date, activity_id) AS first_score,
+             last(mobility_score ORDER BY activity_date, activity_id) AS last_score,
              sum(pain_level) AS ps, count(pain_level) AS pc
       FROM w GROUP BY 1 HAVING count(*) >= 3)
 SELECT g.patient_id, p.first_name || ' ' || p.last_name AS patient_name, g.n AS assessments,
