@@ -116,11 +116,16 @@ CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
 
+# Spark reads a quoted empty field as null when nulls are empty fields; reading
+# it as this sentinel and mapping it back keeps empty strings apart from nulls.
+_EMPTY_SENTINEL = "\u0000"
+
 
 def csv_export(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
                run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -128,22 +133,29 @@ def csv_export(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
 
     Text with commas, quotes or line breaks is quoted and quotes doubled,
     nulls are empty fields and empty strings are ``""``, so reading a folder
-    back with the table's schema and the same options gives the same rows.
+    back with :func:`read_csv_export` gives the same rows.
     """
     store = TableStore(spark, out_root)
     rid = run_id(run_ts)
     report = []
     for name, df in tables.items():
         store.write(name, df, rid, fmt="csv", **CSV_OPTIONS)
-        back = store.read(name, fmt="csv", schema=df.schema, **CSV_OPTIONS)
-        report.append((name, back.count()))
+        report.append((name, read_csv_export(spark, out_root, name, df.schema).count()))
     return _report(spark, report, "table_name string, row_count bigint")
 
 
 def read_csv_export(spark: SparkSession, out_root: str, name: str,
                     table_schema: StructType) -> DataFrame:
     """Read back one exported table with its schema."""
-    return TableStore(spark, out_root).read(name, fmt="csv", schema=table_schema, **CSV_OPTIONS)
+    raw = TableStore(spark, out_root).read(name, fmt="csv", schema=table_schema,
+                                           emptyValue=_EMPTY_SENTINEL, **CSV_OPTIONS)
+    cols = []
+    for field in table_schema.fields:
+        c = F.col(field.name)
+        if field.dataType.typeName() == "string":
+            c = F.when(c == _EMPTY_SENTINEL, F.lit("")).otherwise(c).alias(field.name)
+        cols.append(c)
+    return raw.select(*cols)
 
 
 # --- de-duplication -----------------------------------------------------------
