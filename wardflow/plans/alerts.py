@@ -6,7 +6,7 @@ upstream query's DataFrame so a caller may persist and reuse it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.exprs import conform, one_row, ratio
@@ -102,8 +102,7 @@ def quality_recommendations(readmission: DataFrame, by_ward: DataFrame,
              .select(F.lit("readmission_above_target").alias("finding"),
                      F.lit(None).cast("string").alias("detail"),
                      F.col("readmission_rate").alias("value")))
-    everyone = Window.partitionBy()
-    limit = F.avg("avg_los").over(everyone) + F.stddev_samp("avg_los").over(everyone)
+    limit = by_ward.agg(F.avg("avg_los") + F.stddev_samp("avg_los")).scalar()
     long_wards = (by_ward.withColumn("_limit", limit)
                   .where(F.col("avg_los") > F.col("_limit"))
                   .groupBy()

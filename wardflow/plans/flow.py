@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.exprs import (
@@ -59,7 +59,7 @@ def admission_sources(admissions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
                      F.sum("length_of_stay").alias("_los_sum"),
                      F.count("length_of_stay").alias("_los_n"),
                      F.sum(cents("total_charges")).alias("revenue")))
-    total = F.sum("admissions").over(Window.partitionBy())
+    total = per_type.agg(F.sum("admissions")).scalar()
     out = (per_type.withColumn("share", ratio(F.col("admissions"), total))
            .withColumn("avg_los", mean(F.col("_los_sum"), F.col("_los_n"))))
     return conform(out, "admission_type string, admissions bigint, share double, "
@@ -84,7 +84,7 @@ def disposition_outcomes(admissions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFram
                 F.sum("length_of_stay").alias("_los_sum"),
                 F.count("length_of_stay").alias("_los_n"),
                 F.count_if(F.col("is_readmission")).alias("readmissions")))
-    total = F.sum("discharges").over(Window.partitionBy())
+    total = per.agg(F.sum("discharges")).scalar()
     out = (per.withColumn("share", ratio(F.col("discharges"), total))
            .withColumn("avg_los", mean(F.col("_los_sum"), F.col("_los_n")))
            .withColumn("readmission_rate", ratio(F.col("readmissions"), F.col("discharges"))))

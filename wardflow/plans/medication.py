@@ -157,14 +157,15 @@ def dose_error_mix(errors: DataFrame) -> DataFrame:
     """Count and share of non-given doses per status, from ``dose_errors`` rows."""
     per = errors.groupBy("status").agg(F.sum("error_count").alias("error_count"))
     out = per.withColumn("share", ratio(F.col("error_count"),
-                                        F.sum("error_count").over(Window.partitionBy())))
+                                        per.agg(F.sum("error_count")).scalar()))
     return conform(out, "status string, error_count bigint, share double")
 
 
 def medication_cost_drivers(top: DataFrame, n: int = 10) -> DataFrame:
     """Costliest drugs among the ``top_medications`` rows, with the total of all of them."""
-    out = (top.withColumn("top15_total_cost",
-                          F.sum("total_cost").over(Window.partitionBy()))
+    # ``top`` holds at most the fifteen top-medication rows, so ranking them in
+    # one window is a fixed, tiny amount of work
+    out = (top.withColumn("top15_total_cost", top.agg(F.sum("total_cost")).scalar())
            .withColumn("cost_rank", F.row_number().over(
                Window.orderBy(F.col("total_cost").desc(), F.col("medication_id"))))
            .where(F.col("cost_rank") <= n))

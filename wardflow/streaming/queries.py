@@ -21,6 +21,16 @@ from wardflow.streaming.feeds import (
     append_sink, read_appended, read_feed_stream, run_to_end, upsert_sink,
 )
 
+def _materialise(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    """Write the static side of a stream-static join once and read it back.
+
+    Otherwise each micro-batch would re-run the plan that builds it (for
+    stays, a de-duplication of the whole admissions feed).
+    """
+    store.write(f"_static/{name}", df, "0")
+    return store.read(f"_static/{name}")
+
+
 STAY_COLUMNS = ("patient_id", "ward_id", "discharge_date", "length_of_stay", "total_charges")
 
 
@@ -69,7 +79,8 @@ def patient_current_stream(spark: SparkSession, source: str, patients: DataFrame
     change with the greatest (changed_at, change_id) per patient.
     """
     store = TableStore(spark, out_root)
-    reg = patients_once(patients, ["effective_date", *TRACKED])
+    reg = _materialise(store, "registrations",
+                       patients_once(patients, ["effective_date", *TRACKED]))
     changes = read_feed_stream(spark, source, "patient_changes", max_files_per_trigger)
     applicable = (changes.join(reg.select("patient_id", "effective_date"), "patient_id")
                   .where(F.col("changed_at") >= F.col("effective_date").cast("timestamp_ntz")))
@@ -119,9 +130,9 @@ def dose_stream_ward_adherence(spark: SparkSession, source: str, admissions: Dat
     once = (on_time.withColumn("_arrived", F.col("created_at").cast("timestamp"))
             .withWatermark("_arrived", f"{late_days} days")
             .dropDuplicates(["mar_id", "_arrived"]))
-    stay_ward = (stays(admissions, ["ward_id"])
-                 .join(catalog(wards.select("ward_id")), "ward_id")
-                 .select("admission_id", "ward_id"))
+    stay_ward = _materialise(store, "stay_wards", stays(admissions, ["ward_id"])
+                             .join(catalog(wards.select("ward_id")), "ward_id")
+                             .select("admission_id", "ward_id"))
     per_day = (once.join(stay_ward, "admission_id")
                .groupBy("ward_id", F.to_date("scheduled_datetime").alias("day"))
                .agg(F.count("*").alias("scheduled"), F.count_if(is_given()).alias("given")))
