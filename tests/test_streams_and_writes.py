@@ -187,3 +187,23 @@ def test_dedup_admissions_laws(spark, sf001):
     assert once.count() == adm.select("admission_id").where("admission_id is not null").distinct().count()
     assert once.groupBy("admission_id").count().where(F.col("count") > 1).count() == 0
     assert rows_of(warehouse.deduplicate_admissions(once).collect()) == rows_of(once.collect())
+
+
+def test_ingest_csv_folder(spark, sf0001, tmp_path):
+    f = Feeds(spark, sf0001)
+    folder = tmp_path / "csvs"
+    folder.mkdir()
+    wards_pd = f.wards.toPandas()
+    wards_pd[list(reversed(wards_pd.columns))].to_csv(folder / "wards.csv", index=False)
+    f.staff.toPandas().to_csv(folder / "staff.csv", index=False)
+    (folder / "notes.csv").write_text("a,b\n1,x\n2,y\n")
+    report = {r.table_name: r.rows for r in warehouse.ingest_csv(spark, str(folder)).collect()}
+    assert report == {"wards": 14, "staff": f.staff.count(), "notes": 2}
+    assert rows_of(spark.table("wards").collect()) == rows_of(f.wards.collect())
+    assert spark.table("notes").schema["a"].dataType.typeName() == "integer"
+    with pytest.raises(FileNotFoundError):
+        warehouse.ingest_csv(spark, str(tmp_path / "missing"))
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    with pytest.raises(ValueError):
+        warehouse.ingest_csv(spark, str(empty))

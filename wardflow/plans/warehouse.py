@@ -63,6 +63,40 @@ def bronze_ingest(spark: SparkSession, source_dir: str, out_root: str,
     return _report(spark, report, "table_name string, rows_read bigint, rows_written bigint")
 
 
+def ingest_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every headed ``*.csv`` file of a folder as a temporary view named after the file.
+
+    Files named after a feed are read with its declared schema (columns
+    matched by header name); other files get inferred types.  An existing
+    view of the same name is replaced.  A missing folder or one without CSV
+    files is an error.  Returns rows per table.
+    """
+    fs = _Fs(spark)
+    if not fs.exists(source_dir):
+        raise FileNotFoundError(f"missing folder {source_dir}")
+    names = sorted(n for n in fs.list_names(source_dir) if n.endswith(".csv"))
+    if not names:
+        raise ValueError(f"no CSV files in {source_dir}")
+    report = []
+    for file_name in names:
+        table = file_name[:-4]
+        reader = spark.read.options(header="true", escape='"', multiLine="true")
+        if table in FEEDS:
+            declared = schema(table)
+            header = spark.read.options(header="true").csv(
+                f"{source_dir.rstrip('/')}/{file_name}").columns
+            reader = reader.schema(StructType([declared[c] for c in header if c in
+                                               declared.fieldNames()]))
+            df = reader.csv(f"{source_dir.rstrip('/')}/{file_name}")
+            df = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c)
+                             for c, t in ((f.name, f.dataType) for f in declared.fields)])
+        else:
+            df = reader.option("inferSchema", "true").csv(f"{source_dir.rstrip('/')}/{file_name}")
+        df.createOrReplaceTempView(table)
+        report.append((table, df.count()))
+    return _report(spark, report, "table_name string, rows bigint")
+
+
 # --- refresh ------------------------------------------------------------------
 
 REFRESH_ORDER = (
