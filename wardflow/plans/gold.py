@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.exprs import DEFAULT_AS_OF, DEFAULT_RUN_TS, conform, date_lit, mean, ratio, ts_lit
+from wardflow.functions.exprs import (
+    DEFAULT_AS_OF, DEFAULT_RUN_TS, conform, date_lit, mean, ratio, ts_lit,
+)
 from wardflow.functions.rules import GOLD_ON_TIME_MINUTES, READMISSION_DAYS
 from wardflow.operators.sequence import latest_prior_date
 from wardflow.plans.clinical import crisis_flag, hypoxia_flag
@@ -142,8 +144,3 @@ def monthly_kpis(gold_adm: DataFrame) -> DataFrame:
     return conform(out, "year_month string, total_admissions bigint, total_discharges bigint, "
                         "avg_length_of_stay double, readmission_rate double, "
                         "total_revenue decimal(22,2)")
-
-
-def calendar_for(spark: SparkSession) -> DataFrame:
-    """The default calendar used for ``admission_date_id``."""
-    return date_dimension(spark)
