@@ -83,33 +83,46 @@ UNIQUE_KEYS = (("patients", "mrn"),)
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations of every declared primary, unique and foreign key, zeros included.
 
-    Foreign keys are checked on the distinct child values with their counts,
-    so each check shuffles one row per distinct value rather than every
-    child row.
+    Foreign keys are grouped by the table they reference: the distinct child
+    values of all referencing columns, with their counts, meet the parent's
+    distinct keys in one anti-join per parent table.  Each check therefore
+    shuffles one row per distinct value rather than every child row.
     """
+    spark = next(iter(tables.values())).sparkSession
     rows = []
-
-    def _row(table, column, kind, violations):
-        return violations.select(F.lit(table).alias("table_name"),
-                                 F.lit(f"{table}.{column}").alias("constraint_name"),
-                                 F.lit(kind).alias("kind"),
-                                 F.col("violations"))
-
     for table, column in PRIMARY_KEYS:
-        t = tables[table]
-        v = t.agg((F.count("*") - F.count_distinct(column)).alias("violations"))
-        rows.append(_row(table, column, "primary_key", v))
+        v = tables[table].agg((F.count("*") - F.count_distinct(column)).alias("violations"))
+        rows.append(v.select(F.lit(table).alias("table_name"),
+                             F.lit(f"{table}.{column}").alias("constraint_name"),
+                             F.lit("primary_key").alias("kind"), "violations"))
     for table, column in UNIQUE_KEYS:
-        t = tables[table]
-        v = t.agg((F.count(column) - F.count_distinct(column)).alias("violations"))
-        rows.append(_row(table, column, "unique", v))
+        v = tables[table].agg((F.count(column) - F.count_distinct(column)).alias("violations"))
+        rows.append(v.select(F.lit(table).alias("table_name"),
+                             F.lit(f"{table}.{column}").alias("constraint_name"),
+                             F.lit("unique").alias("kind"), "violations"))
+    by_parent: dict[tuple[str, str], list[tuple[str, str]]] = {}
     for table, column, parent, key in FOREIGN_KEYS:
-        values = (tables[table].where(F.col(column).isNotNull())
-                  .groupBy(F.col(column).alias("_v")).agg(F.count("*").alias("_n")))
+        by_parent.setdefault((parent, key), []).append((table, column))
+    found = []
+    for (parent, key), refs in by_parent.items():
+        values = None
+        for table, column in refs:
+            part = (tables[table].where(F.col(column).isNotNull())
+                    .groupBy(F.col(column).alias("_v")).agg(F.count("*").alias("_n"))
+                    .withColumn("constraint_name", F.lit(f"{table}.{column}")))
+            values = part if values is None else values.unionByName(part)
         parents = tables[parent].select(F.col(key).alias("_v")).distinct()
-        missing = values.join(parents, "_v", "left_anti")
-        v = missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
-        rows.append(_row(table, column, "foreign_key", v))
+        found.append(values.join(parents, "_v", "left_anti")
+                     .groupBy("constraint_name").agg(F.sum("_n").alias("violations")))
+    missing = found[0]
+    for f in found[1:]:
+        missing = missing.unionByName(f)
+    declared = spark.createDataFrame(
+        [(t, f"{t}.{c}", "foreign_key") for t, c, _, _ in FOREIGN_KEYS],
+        "table_name string, constraint_name string, kind string")
+    rows.append(declared.join(missing, "constraint_name", "left")
+                .select("table_name", "constraint_name", "kind",
+                        F.coalesce("violations", F.lit(0)).alias("violations")))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

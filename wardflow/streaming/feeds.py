@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.sources.schemas import schema
 from wardflow.sources.store import TableStore, _Fs
@@ -40,26 +41,30 @@ def batch_id(epoch: int) -> str:
     return f"{epoch:012d}"
 
 
-def upsert_sink(store: TableStore, table: str, keys: Sequence[str]) -> Callable:
-    """``foreachBatch`` function: replace rows of ``table`` by key with the batch's rows.
+def upsert_sink(store: TableStore, table: str) -> Callable:
+    """``foreachBatch`` function for a keyed table kept as a change log.
 
-    The batch carries the newest value per key (from a streaming aggregate
-    in update mode), so it always wins over the stored row.
+    The batch carries the newest value of every key it touched (from a
+    streaming aggregate in update mode).  It is appended as one part tagged
+    with the batch id, so a batch costs work in proportion to its own size,
+    not to the table's; :func:`read_upserted` keeps the newest row per key.
     """
-    def merge(batch: DataFrame, epoch: int) -> None:
-        rid = batch_id(epoch)
-        if store.committed(table, rid):
-            return
-        try:
-            held = store.read(table)
-        except FileNotFoundError:
-            held = None
-        if held is None:
-            merged = batch
-        else:
-            merged = held.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        store.write(table, merged, rid)
-    return merge
+    def append(batch: DataFrame, epoch: int) -> None:
+        tagged = batch.withColumn("_batch", F.lit(epoch).cast("long"))
+        store.write(f"{table}/parts/{batch_id(epoch)}", tagged, "0")
+    return append
+
+
+def read_upserted(store: TableStore, table: str, keys: Sequence[str]) -> DataFrame | None:
+    """The current keyed table: per key, the row of the latest batch (None if empty)."""
+    log = read_appended(store, table)
+    if log is None:
+        return None
+    cols = [c for c in log.columns if c not in (*keys, "_batch")]
+    latest = (log.groupBy(*keys)
+              .agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("_v"))
+              .select(*keys, "_v.*"))
+    return latest
 
 
 def append_sink(store: TableStore, table: str) -> Callable:

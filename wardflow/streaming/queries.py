@@ -3,7 +3,9 @@
 Each function starts a stream over a feed folder, runs it until the data
 available now is consumed (a restart later continues from the checkpoint)
 and returns the maintained table as a DataFrame.  Per-key state lives in
-Spark's state store; results are published through exactly-once sinks.
+Spark's state store; each micro-batch appends the keys it changed to a
+change log through an exactly-once sink, and the current table is the
+newest row per key of that log (merge on read).
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from wardflow.plans.common import catalog, patients_once, stays
 from wardflow.plans.patients import TRACKED
 from wardflow.sources.store import TableStore
 from wardflow.streaming.feeds import (
-    append_sink, read_appended, read_feed_stream, run_to_end, upsert_sink,
+    append_sink, read_appended, read_feed_stream, read_upserted, run_to_end, upsert_sink,
 )
 
 def _materialise(store: TableStore, name: str, df: DataFrame) -> DataFrame:
@@ -50,9 +52,9 @@ def admissions_upsert_stream(spark: SparkSession, source: str, out_root: str,
                    .alias("_v"))
               .select("admission_id", "_v.*"))
     run_to_end(latest.writeStream.outputMode("update")
-               .foreachBatch(upsert_sink(store, "stays", ["admission_id"])),
+               .foreachBatch(upsert_sink(store, "stays")),
                f"{out_root}/_checkpoints/stays")
-    return conform(store.read("stays"),
+    return conform(read_upserted(store, "stays", ["admission_id"]),
                    "admission_id bigint, patient_id bigint, ward_id bigint, discharge_date date, "
                    "length_of_stay int, total_charges double, created_at timestamp_ntz")
 
@@ -89,14 +91,12 @@ def patient_current_stream(spark: SparkSession, source: str, patients: DataFrame
                             F.struct("changed_at", "change_id")).alias("_v"))
               .select("patient_id", "_v.*"))
     run_to_end(latest.writeStream.outputMode("update")
-               .foreachBatch(upsert_sink(store, "current", ["patient_id"])),
+               .foreachBatch(upsert_sink(store, "current")),
                f"{out_root}/_checkpoints/current")
-    try:
-        current = store.read("current").select(
-            "patient_id", F.col("changed_at").alias("last_changed_at"),
-            *[F.col(c).alias(f"_c_{c}") for c in TRACKED])
-    except FileNotFoundError:
-        current = None
+    current = read_upserted(store, "current", ["patient_id"])
+    if current is not None:
+        current = current.select("patient_id", F.col("changed_at").alias("last_changed_at"),
+                                 *[F.col(c).alias(f"_c_{c}") for c in TRACKED])
     out = reg
     if current is not None:
         out = out.join(current, "patient_id", "left")
@@ -137,12 +137,11 @@ def dose_stream_ward_adherence(spark: SparkSession, source: str, admissions: Dat
                .groupBy("ward_id", F.to_date("scheduled_datetime").alias("day"))
                .agg(F.count("*").alias("scheduled"), F.count_if(is_given()).alias("given")))
     run_to_end(per_day.writeStream.outputMode("update")
-               .foreachBatch(upsert_sink(store, "ward_day", ["ward_id", "day"])),
+               .foreachBatch(upsert_sink(store, "ward_day")),
                f"{out_root}/_checkpoints/ward_day")
     spec = "ward_id bigint, day date, scheduled bigint, given bigint, adherence_rate double"
-    try:
-        held = store.read("ward_day")
-    except FileNotFoundError:
+    held = read_upserted(store, "ward_day", ["ward_id", "day"])
+    if held is None:
         return conform(spark.createDataFrame([], spec), spec)
     return conform(held.withColumn("adherence_rate", ratio(F.col("given"), F.col("scheduled"))),
                    spec)
