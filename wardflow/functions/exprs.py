@@ -9,11 +9,11 @@ represented.  Only the final value is turned into a double or decimal.
 from __future__ import annotations
 
 import datetime as _dt
-from functools import reduce
+import re
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 # Default report date and load time of the jobs.
 DEFAULT_AS_OF = _dt.date(2025, 12, 31)
@@ -59,17 +59,29 @@ def months_before(as_of, months: int) -> Column:
     return F.add_months(date_lit(as_of), -months)
 
 
+def _c(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def _floor_div(a: Column, b: Column) -> Column:
     """Floor of a / b for non-negative whole numbers, exactly."""
     return ((a - a % b) / b).cast("long")
 
 
-def ratio(num: Column, den: Column, scale: int = 1, factor: int = 100) -> Column:
+def ratio(num: Column | str, den: Column | str, scale: int = 1, factor: int = 100) -> Column:
     """``factor * num / den`` rounded half away from zero to ``scale`` decimals.
 
-    ``num`` and ``den`` must be whole numbers (counts, days, cents).  The
-    result is a double, null when ``den`` is null or zero.
+    ``num`` and ``den`` must be whole numbers (counts, days, cents), given as
+    columns or column names.  The result is a double, null when ``den`` is
+    null or zero.
     """
+    if isinstance(num, str) and isinstance(den, str):
+        n = f"(CAST(`{num}` AS BIGINT) * {factor * 10**scale})"
+        d = f"CAST(`{den}` AS BIGINT)"
+        return F.expr(
+            f"CASE WHEN {d} != 0 THEN (CASE WHEN ({n} < 0) != ({d} < 0) THEN -1 ELSE 1 END)"
+            f" * ((abs({n}) * 2 + abs({d})) div (abs({d}) * 2)) / {10**scale} END")
+    num, den = _c(num), _c(den)
     n = num.cast("long") * F.lit(factor * 10**scale).cast("long")
     d = den.cast("long")
     q = _floor_div(F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
@@ -82,10 +94,6 @@ def mean(total: Column, count: Column, scale: int = 1) -> Column:
     return ratio(total, count, scale, factor=1)
 
 
-def _c(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def cents(amount: Column | str) -> Column:
     """A money amount rounded half up to cents, as ``decimal(18,2)``."""
     return _c(amount).cast("decimal(18,2)")
@@ -122,10 +130,24 @@ def nz(c: Column | str) -> Column:
     return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0))
 
 
+_FIELD = re.compile(r"\s*(\w+)\s+(\w+(?:\(\s*\d+\s*,\s*\d+\s*\))?)\s*(?:,|$)")
+
+
+@lru_cache(maxsize=None)
+def _cast_list(spec: str) -> tuple[str, ...]:
+    fields = _FIELD.findall(spec)
+    if ", ".join(f"{n} {t}" for n, t in fields).replace(" ", "") != spec.replace(" ", ""):
+        raise ValueError(f"cannot read column list {spec!r}")
+    return tuple(f"CAST(`{n}` AS {t}) AS `{n}`" for n, t in fields)
+
+
 def conform(df: DataFrame, spec: str) -> DataFrame:
-    """Select the columns of ``spec`` (a DDL list) in order, cast to its types."""
-    fields = StructType.fromDDL(spec).fields
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+    """Select the columns of ``spec`` (a DDL list) in order, cast to its types.
+
+    Built as one ``selectExpr`` so the whole projection is a single call to
+    the JVM, however many columns there are.
+    """
+    return df.selectExpr(*_cast_list(spec))
 
 
 def one_row(*frames: DataFrame) -> DataFrame:

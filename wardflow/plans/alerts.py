@@ -51,7 +51,7 @@ def bed_totals(status: DataFrame) -> DataFrame:
     out = (status.agg(F.sum("bed_capacity").alias("total_beds"),
                       F.sum("occupied").alias("occupied"),
                       F.sum("available").alias("available"))
-           .withColumn("available_pct", ratio(F.col("available"), F.col("total_beds"))))
+           .withColumn("available_pct", ratio("available", "total_beds")))
     return conform(out, "total_beds bigint, occupied bigint, available bigint, "
                         "available_pct double")
 

@@ -39,7 +39,7 @@ def goal_achievement(goals: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     out = (g.groupBy("goal_type")
            .agg(F.count("*").alias("total_goals"), *counts,
                 mean(F.sum("progress_pct"), F.count("progress_pct")).alias("avg_progress"))
-           .withColumn("achieved_rate", ratio(F.col("achieved"), F.col("total_goals")))
+           .withColumn("achieved_rate", ratio("achieved", "total_goals"))
            .orderBy(F.col("achieved_rate").desc(), F.col("goal_type")))
     return conform(out, "goal_type string, total_goals bigint, achieved bigint, "
                         "in_progress bigint, not_started bigint, discontinued bigint, "

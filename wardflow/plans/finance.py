@@ -44,8 +44,8 @@ def department_yield(admissions: DataFrame, wards: DataFrame, as_of=DEFAULT_AS_O
     out = (per_dept
            .withColumn("revenue", (F.col("_cents").cast("decimal(38,0)") / 100)
                        .cast("decimal(22,2)"))
-           .withColumn("revenue_per_stay", money_ratio(F.col("_cents"), F.col("stays")))
-           .withColumn("revenue_per_patient_day", money_ratio(F.col("_cents"), F.col("_days"))))
+           .withColumn("revenue_per_stay", money_ratio("_cents", "stays"))
+           .withColumn("revenue_per_patient_day", money_ratio("_cents", "_days")))
     return conform(out, "department string, stays bigint, revenue decimal(22,2), "
                         "revenue_per_stay decimal(22,2), revenue_per_patient_day decimal(22,2)")
 
@@ -65,7 +65,7 @@ def top_procedures(procedures: DataFrame, procedure_catalog: DataFrame, as_of=DE
     ranked = (per.join(cat, "procedure_id")
               .withColumn("total_charges", (F.col("_cents").cast("decimal(38,0)") / 100)
                           .cast("decimal(22,2)"))
-              .withColumn("avg_charge", money_ratio(F.col("_cents"), F.col("_charged"), 14))
+              .withColumn("avg_charge", money_ratio("_cents", "_charged", 14))
               .withColumn("avg_duration", mean(F.col("_minutes"), F.col("_timed"), 0)))
     out = top_n(ranked, [F.col("total_charges").desc_nulls_last(), F.col("procedure_id")], n)
     return conform(out, "procedure_id bigint, procedure_name string, procedure_type string, "

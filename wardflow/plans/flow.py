@@ -87,7 +87,7 @@ def disposition_outcomes(admissions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFram
     total = per.agg(F.sum("discharges")).scalar()
     out = (per.withColumn("share", ratio(F.col("discharges"), total))
            .withColumn("avg_los", mean(F.col("_los_sum"), F.col("_los_n")))
-           .withColumn("readmission_rate", ratio(F.col("readmissions"), F.col("discharges"))))
+           .withColumn("readmission_rate", ratio("readmissions", "discharges")))
     return conform(out, "discharge_disposition string, discharges bigint, share double, "
                         "avg_los double, readmissions bigint, readmission_rate double")
 

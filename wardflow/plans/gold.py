@@ -124,7 +124,7 @@ def daily_ward_metrics(gold_adm: DataFrame, gold_dose: DataFrame, wards: DataFra
                     "avg_length_of_stay"),
                 F.coalesce(F.sum("_doses"), F.lit(0)).alias("total_medication_doses"),
                 F.coalesce(F.sum("_errors"), F.lit(0)).alias("medication_error_count"))
-           .withColumn("bed_occupancy_rate", ratio(F.col("total_patients"), F.col("_cap"), 2)))
+           .withColumn("bed_occupancy_rate", ratio("total_patients", "_cap", 2)))
     return conform(out, "date date, ward_id bigint, total_patients bigint, "
                         "total_admissions bigint, total_discharges bigint, "
                         "bed_occupancy_rate double, avg_length_of_stay double, "

@@ -50,7 +50,7 @@ def adherence_by_ward(doses: DataFrame, admissions: DataFrame, wards: DataFrame,
     out = (per_stay.join(_stay_wards(admissions, wards), "admission_id")
            .groupBy("ward_name")
            .agg(F.sum("total").alias("total_doses"), F.sum("given").alias("given_doses"))
-           .withColumn("adherence_rate", ratio(F.col("given_doses"), F.col("total_doses"))))
+           .withColumn("adherence_rate", ratio("given_doses", "total_doses")))
     return conform(out, "ward_name string, total_doses bigint, given_doses bigint, "
                         "adherence_rate double")
 
@@ -69,7 +69,7 @@ def dose_status_by_ward(doses: DataFrame, admissions: DataFrame, wards: DataFram
     sums = [F.sum(c).alias(c) for c in ("total", "given", "missed", "refused", "held")]
     out = (per_stay.join(_stay_wards(admissions, wards), "admission_id")
            .groupBy("ward_id", "ward_name").agg(*sums)
-           .withColumn("adherence_rate", ratio(F.col("given"), F.col("total"))))
+           .withColumn("adherence_rate", ratio("given", "total")))
     return conform(out, "ward_id bigint, ward_name string, total bigint, given bigint, "
                         "missed bigint, refused bigint, held bigint, adherence_rate double")
 
@@ -116,7 +116,7 @@ def dose_timing_by_hour(doses: DataFrame, days: int = 30) -> DataFrame:
                 ["hour", "given"])
     out = (d.groupBy("hour")
            .agg(F.count("*").alias("scheduled"), F.count_if("given").alias("given"))
-           .withColumn("on_time_rate", ratio(F.col("given"), F.col("scheduled"))))
+           .withColumn("on_time_rate", ratio("given", "scheduled")))
     return conform(out, "hour int, scheduled bigint, given bigint, on_time_rate double")
 
 
@@ -134,8 +134,8 @@ def drug_class_cost(doses: DataFrame, medications: DataFrame, as_of=DEFAULT_AS_O
                 F.sum("_unit_cents").alias("_cents"))
            .withColumn("total_cost", (F.col("_cents").cast("decimal(38,0)") / 100)
                        .cast("decimal(18,2)"))
-           .withColumn("cost_per_dose", money_ratio(F.col("_cents"), F.col("doses"), 18))
-           .withColumn("cost_per_patient", money_ratio(F.col("_cents"), F.col("patients"), 18)))
+           .withColumn("cost_per_dose", money_ratio("_cents", "doses", 18))
+           .withColumn("cost_per_patient", money_ratio("_cents", "patients", 18)))
     return conform(out, "drug_class string, doses bigint, patients bigint, "
                         "total_cost decimal(18,2), cost_per_dose decimal(18,2), "
                         "cost_per_patient decimal(18,2)")
@@ -147,7 +147,7 @@ def adherence_summary(by_ward: DataFrame, target: float = 95.0) -> DataFrame:
                        F.coalesce(F.sum("given_doses"), F.lit(0)).alias("given"))
            .withColumn("not_given", F.col("scheduled") - F.col("given"))
            .withColumn("adherence_rate",
-                       F.coalesce(ratio(F.col("given"), F.col("scheduled")), F.lit(0.0)))
+                       F.coalesce(ratio("given", "scheduled"), F.lit(0.0)))
            .withColumn("target_delta", F.col("adherence_rate") - F.lit(target)))
     return conform(out, "scheduled bigint, given bigint, not_given bigint, adherence_rate double, "
                         "target_delta double")

@@ -124,7 +124,7 @@ def dataset_summary(patients: DataFrame, staff: DataFrame, admissions: DataFrame
         activities.agg(F.count("*").alias("activities_rows")),
         procedures.agg(F.count("*").alias("procedures_rows")),
         stay_stats,
-    ).withColumn("stays_per_patient", ratio(F.col("_stays"), F.col("_patients"), 2, factor=1))
+    ).withColumn("stays_per_patient", ratio("_stays", "_patients", 2, factor=1))
     return conform(out, "patients_rows bigint, staff_rows bigint, admissions_rows bigint, "
                         "doses_rows bigint, vitals_rows bigint, activities_rows bigint, "
                         "procedures_rows bigint, stays_per_patient double, mean_los double, "

@@ -89,7 +89,7 @@ def readmission_by_diagnosis(admissions: DataFrame, diagnoses: DataFrame,
            .groupBy("diagnosis_name", "category")
            .agg(F.sum("stays").alias("stays"), F.sum("readmissions").alias("readmissions"))
            .where(F.col("stays") >= min_stays)
-           .withColumn("readmission_rate", ratio(F.col("readmissions"), F.col("stays")))
+           .withColumn("readmission_rate", ratio("readmissions", "stays"))
            .orderBy(F.col("readmission_rate").desc(), F.col("diagnosis_name"), F.col("category"))
            .limit(n))
     return conform(out, "diagnosis_name string, category string, stays bigint, "
@@ -108,7 +108,7 @@ def high_risk_diagnoses(admissions: DataFrame, as_of=DEFAULT_AS_OF, min_stays: i
                 F.count_if(F.col("is_readmission")).alias("readmissions"),
                 mean(F.sum("length_of_stay"), F.count("length_of_stay")).alias("avg_los"))
            .where(F.col("stays") >= min_stays)
-           .withColumn("readmission_rate", ratio(F.col("readmissions"), F.col("stays")))
+           .withColumn("readmission_rate", ratio("readmissions", "stays"))
            .orderBy(F.col("readmission_rate").desc(), F.col("primary_diagnosis_id"))
            .limit(n))
     return conform(out, "primary_diagnosis_id bigint, stays bigint, readmissions bigint, "
@@ -122,7 +122,7 @@ def readmission_trend(admissions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     out = (s.groupBy(F.trunc("discharge_date", "month").alias("month"))
            .agg(F.count("*").alias("discharges"),
                 F.count_if(F.col("is_readmission")).alias("readmissions"))
-           .withColumn("readmission_rate", ratio(F.col("readmissions"), F.col("discharges"))))
+           .withColumn("readmission_rate", ratio("readmissions", "discharges")))
     return conform(out, "month date, discharges bigint, readmissions bigint, "
                         "readmission_rate double")
 

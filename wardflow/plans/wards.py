@@ -28,7 +28,7 @@ def current_occupancy(admissions: DataFrame, wards: DataFrame,
     active = stays(admissions, ["patient_id", "discharge_date"]).where(is_active(as_of))
     census = active.agg(F.count_distinct("patient_id").alias("current_patients"))
     out = one_row(census, _total_beds(wards)).withColumn(
-        "occupancy_rate", ratio(F.col("current_patients"), F.col("total_beds")))
+        "occupancy_rate", ratio("current_patients", "total_beds"))
     return conform(out, "current_patients bigint, total_beds bigint, occupancy_rate double")
 
 
@@ -46,7 +46,7 @@ def hospital_status(admissions: DataFrame, wards: DataFrame,
         .alias("discharges_today"))
     out = (one_row(census, _total_beds(wards))
            .withColumn("report_date", t)
-           .withColumn("occupancy_rate", ratio(F.col("current_patients"), F.col("total_beds"))))
+           .withColumn("occupancy_rate", ratio("current_patients", "total_beds")))
     return conform(out, "report_date date, current_patients bigint, total_beds bigint, "
                         "occupancy_rate double, admissions_today bigint, discharges_today bigint")
 
@@ -62,7 +62,7 @@ def bed_status(wards: DataFrame, admissions: DataFrame, as_of=DEFAULT_AS_OF) ->
     out = (wards.join(per_ward, "ward_id", "left")
            .withColumn("occupied", nz("occupied"))
            .withColumn("available", F.col("bed_capacity") - F.col("occupied"))
-           .withColumn("occupancy_pct", ratio(F.col("occupied"), F.col("bed_capacity"))))
+           .withColumn("occupancy_pct", ratio("occupied", "bed_capacity")))
     return conform(out, "ward_id bigint, ward_name string, ward_type string, bed_capacity int, "
                         "occupied bigint, available bigint, occupancy_pct double")
 
@@ -82,9 +82,9 @@ def ward_type_occupancy(wards: DataFrame, admissions: DataFrame,
            .agg(F.sum(n).alias("active_stays"),
                 F.sum(F.col("bed_capacity") * F.greatest(n, F.lit(1))).alias("total_beds"),
                 F.sum("bed_capacity").alias("actual_beds"))
-           .withColumn("occupancy_rate", ratio(F.col("active_stays"), F.col("total_beds")))
+           .withColumn("occupancy_rate", ratio("active_stays", "total_beds"))
            .withColumn("actual_occupancy_rate",
-                       ratio(F.col("active_stays"), F.col("actual_beds"))))
+                       ratio("active_stays", "actual_beds")))
     return conform(out, "ward_type string, active_stays bigint, total_beds bigint, "
                         "occupancy_rate double, actual_beds bigint, "
                         "actual_occupancy_rate double")
@@ -107,10 +107,10 @@ def ward_scorecard(wards: DataFrame, admissions: DataFrame, as_of=DEFAULT_AS_OF)
     out = (wards.join(per_ward, "ward_id", "left")
            .withColumn("current_patients", nz("current_patients"))
            .withColumn("admissions_30d", nz("admissions_30d"))
-           .withColumn("occupancy_rate", ratio(F.col("current_patients"), F.col("bed_capacity")))
-           .withColumn("avg_los", ratio(F.col("_los_sum"), F.col("_los_n"), 1, factor=1))
+           .withColumn("occupancy_rate", ratio("current_patients", "bed_capacity"))
+           .withColumn("avg_los", ratio("_los_sum", "_los_n", 1, factor=1))
            .withColumn("readmission_rate",
-                       F.coalesce(ratio(F.col("_readmits"), F.col("_stays")), F.lit(0.0))))
+                       F.coalesce(ratio("_readmits", "_stays"), F.lit(0.0))))
     return conform(out, "ward_id bigint, ward_name string, bed_capacity int, "
                         "current_patients bigint, occupancy_rate double, admissions_30d bigint, "
                         "avg_los double, readmission_rate double")
@@ -197,7 +197,7 @@ def staff_patient_ratio(staff: DataFrame, admissions: DataFrame, wards: DataFram
            .withColumn("active_staff", nz("active_staff"))
            .withColumn("active_patients", nz("active_patients"))
            .withColumn("staff_per_patient",
-                       ratio(F.col("active_staff"), F.col("active_patients"), 2, factor=1)))
+                       ratio("active_staff", "active_patients", 2, factor=1)))
     return conform(out, "department string, active_staff bigint, active_patients bigint, "
                         "staff_per_patient double")
 
@@ -242,7 +242,7 @@ def daily_ward_census(admissions: DataFrame, wards: DataFrame,
            .withColumn("admissions", nz("admissions"))
            .withColumn("discharges", nz("discharges"))
            .withColumn("census", F.sum(nz("_delta")).over(running))
-           .withColumn("occupancy_rate", ratio(F.col("census"), F.col("bed_capacity"))))
+           .withColumn("occupancy_rate", ratio("census", "bed_capacity")))
     return conform(out, "ward_id bigint, day date, admissions bigint, discharges bigint, "
                         "census bigint, occupancy_rate double")
 
@@ -265,7 +265,7 @@ def monthly_outcomes(admissions: DataFrame, wards: DataFrame,
     out = (occupancy.join(dis, "year_month", "left")
            .withColumn("discharges", nz("discharges"))
            .withColumn("deaths", nz("deaths"))
-           .withColumn("mortality_rate", ratio(F.col("deaths"), F.col("discharges"), 2))
+           .withColumn("mortality_rate", ratio("deaths", "discharges", 2))
            .withColumn("avg_bed_occupancy_rate",
                        ratio(F.col("_census"), F.col("_days") * total_beds, 2)))
     return conform(out, "year_month string, discharges bigint, deaths bigint, "

@@ -67,7 +67,7 @@ def ward_census_stream(spark: SparkSession, source: str, wards: DataFrame, out_r
                 .groupBy("ward_id").agg(F.count("*").alias("open_stays")))
     out = (wards.select("ward_id", "bed_capacity").join(per_ward, "ward_id", "left")
            .withColumn("open_stays", nz("open_stays"))
-           .withColumn("occupancy_pct", ratio(F.col("open_stays"), F.col("bed_capacity"))))
+           .withColumn("occupancy_pct", ratio("open_stays", "bed_capacity")))
     return conform(out, "ward_id bigint, open_stays bigint, bed_capacity int, "
                         "occupancy_pct double")
 
@@ -143,7 +143,7 @@ def dose_stream_ward_adherence(spark: SparkSession, source: str, admissions: Dat
     held = read_upserted(store, "ward_day", ["ward_id", "day"])
     if held is None:
         return conform(spark.createDataFrame([], spec), spec)
-    return conform(held.withColumn("adherence_rate", ratio(F.col("given"), F.col("scheduled"))),
+    return conform(held.withColumn("adherence_rate", ratio("given", "scheduled")),
                    spec)
 
 
