@@ -27,9 +27,13 @@ def executive_kpis(occupancy: DataFrame, los: DataFrame, readmission: DataFrame,
         latest_day.select(F.col("admissions").alias("latest_day_admissions")),
     )
     rate = F.col("readmission_rate")
-    out = (out.withColumn("occupancy_delta", F.col("occupancy_rate") - F.lit(OCCUPANCY_TARGET))
+    # the figures have one decimal, so rounding the difference to one decimal
+    # gives the exact difference without floating-point residue
+    out = (out.withColumn("occupancy_delta",
+                          F.round(F.col("occupancy_rate") - F.lit(OCCUPANCY_TARGET), 1))
            .withColumn("readmission_delta",
-                       F.when(rate.isNotNull() & (rate != 0), rate - F.lit(READMISSION_TARGET))))
+                       F.when(rate.isNotNull() & (rate != 0),
+                              F.round(rate - F.lit(READMISSION_TARGET), 1))))
     return conform(out, "current_patients bigint, occupancy_rate double, occupancy_delta double, "
                         "avg_los double, readmission_rate double, readmission_delta double, "
                         "latest_day_admissions bigint")

@@ -148,7 +148,7 @@ def adherence_summary(by_ward: DataFrame, target: float = 95.0) -> DataFrame:
            .withColumn("not_given", F.col("scheduled") - F.col("given"))
            .withColumn("adherence_rate",
                        F.coalesce(ratio("given", "scheduled"), F.lit(0.0)))
-           .withColumn("target_delta", F.col("adherence_rate") - F.lit(target)))
+           .withColumn("target_delta", F.round(F.col("adherence_rate") - F.lit(target), 1)))
     return conform(out, "scheduled bigint, given bigint, not_given bigint, adherence_rate double, "
                         "target_delta double")
 

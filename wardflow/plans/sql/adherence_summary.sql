@@ -10,5 +10,5 @@ abw AS (SELECT wa.ward_name, count(*) AS total_doses,
 t AS (SELECT coalesce(sum(total_doses), 0) AS sc, coalesce(sum(given_doses), 0) AS gv FROM abw)
 SELECT CAST(sc AS BIGINT) AS scheduled, CAST(gv AS BIGINT) AS given, CAST(sc - gv AS BIGINT) AS not_given,
        CASE WHEN sc > 0 THEN ((2000 * gv + sc) // (2 * sc)) / 10 ELSE 0.0 END AS adherence_rate,
-       CASE WHEN sc > 0 THEN ((2000 * gv + sc) // (2 * sc)) / 10 ELSE 0.0 END - 95 AS target_delta
+       round(CASE WHEN sc > 0 THEN ((2000 * gv + sc) // (2 * sc)) / 10 ELSE 0.0 END - 95, 1) AS target_delta
 FROM t

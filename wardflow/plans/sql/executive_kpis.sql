@@ -12,8 +12,8 @@ w AS (SELECT * FROM s WHERE discharge_date >= (SELECT max(discharge_date) FROM s
 r AS (SELECT CASE WHEN count(*) > 0 THEN ((2000 * count(*) FILTER (WHERE is_readmission) + count(*))
                                          // (2 * count(*))) / 10 END AS rate FROM w),
 d AS (SELECT count(*) AS n FROM s WHERE admission_date = (SELECT max(admission_date) FROM s))
-SELECT o.n AS current_patients, o.rate AS occupancy_rate, o.rate - 85 AS occupancy_delta,
+SELECT o.n AS current_patients, o.rate AS occupancy_rate, round(o.rate - 85, 1) AS occupancy_delta,
        CASE WHEN l.lc > 0 THEN sign(l.ls) * ((20 * abs(l.ls) + l.lc) // (2 * l.lc)) / 10 END AS avg_los,
-       r.rate AS readmission_rate, CASE WHEN r.rate <> 0 THEN r.rate - 12 END AS readmission_delta,
+       r.rate AS readmission_rate, CASE WHEN r.rate <> 0 THEN round(r.rate - 12, 1) END AS readmission_delta,
        d.n AS latest_day_admissions
 FROM o, l, r, d
