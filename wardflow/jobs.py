@@ -16,7 +16,7 @@ from wardflow.plans import (
 )
 from wardflow.sources.feeds import Feeds, feed_path
 from wardflow.sources.schemas import GROWING
-from wardflow.sources.store import fresh_dir, work_root
+from wardflow.sources.store import fresh_dir
 from wardflow.streaming import queries as streams
 
 
@@ -482,7 +482,6 @@ def patient_scd2(spark, data_dir):
 
 
 def patient_identity_clusters(spark, data_dir):
-    work_root(spark)
     return patients.patient_identity_clusters(_f(spark, data_dir).patients)
 
 

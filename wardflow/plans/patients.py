@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.exprs import conform
 from wardflow.operators.sequence import next_in_sequence, rank_in_sequence
 from wardflow.plans.common import once_by, patients_once
+from wardflow.sources.store import work_root
 
 # Patient attributes whose changes are tracked as versions.
 TRACKED = ("address", "city", "state", "zip_code", "phone", "insurance_provider")
@@ -46,7 +47,9 @@ def patient_scd2(patients: DataFrame, changes: DataFrame) -> DataFrame:
     version numbers are found on per-(patient, day) partitions, so one
     patient with a very long history does not make one task large.
     """
-    seq = _change_sequence(patients, changes)
+    work_root(patients.sparkSession)
+    # the sequence feeds four steps; a reliable checkpoint computes it once
+    seq = _change_sequence(patients, changes).checkpoint()
     nxt = next_in_sequence(seq, "patient_id", "_day", "_ord", list(TRACKED))
     differs = F.lit(False)
     for c in TRACKED:
@@ -54,7 +57,7 @@ def patient_scd2(patients: DataFrame, changes: DataFrame) -> DataFrame:
     opened = (nxt.where(F.col("next__ord").isNotNull() & differs)
               .select("patient_id", F.col("next__ord").alias("_ord")))
     versions = seq.where(F.col("_kind") == 0).unionByName(
-        seq.join(opened, ["patient_id", "_ord"], "left_semi"))
+        seq.join(opened, ["patient_id", "_ord"], "left_semi")).checkpoint()
     numbered = rank_in_sequence(versions, "patient_id", "_day", "_ord", "version")
     ranged = next_in_sequence(numbered, "patient_id", "_day", "_ord", [])
     out = (ranged.withColumn("valid_to", F.col("next__ord").getField("valid_from"))
@@ -84,6 +87,7 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     checkpointed to the cluster's checkpoint folder every round, so the
     plan stays short and a lost executor only repeats the current round.
     """
+    work_root(patients.sparkSession)
     links = identity_links(patients)
     roots = (links.groupBy("link").agg(F.min("patient_id").alias("_root"),
                                        F.count("*").alias("_n"))

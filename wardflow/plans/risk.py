@@ -26,6 +26,7 @@ from wardflow.operators.sequence import (
     count_in_prior_days, earliest_next_date, latest_prior_date,
 )
 from wardflow.plans.common import catalog, patients_once, stays
+from wardflow.sources.store import work_root
 
 CATEGORICAL = ("admission_type", "ward_type", "category", "severity_level",
                "discharge_disposition", "gender")
@@ -108,7 +109,10 @@ def readmission_risk_scores(admissions: DataFrame, patients: DataFrame, wards: D
     split = (F.when(F.col("discharge_date") <= F.lit(train_end), "train")
              .when(F.col("discharge_date") <= F.lit(label_end), "holdout")
              .otherwise("score"))
-    feats = feats.withColumn("split", split)
+    # every fitting stage reads the features again; a reliable checkpoint
+    # computes them once and survives the loss of an executor
+    work_root(admissions.sparkSession)
+    feats = feats.withColumn("split", split).checkpoint()
     model = _pipeline().fit(feats.where(F.col("split") == "train"))
     scored = model.transform(feats)
     out = (scored.withColumn("risk_score", vector_to_array("probability").getItem(1))
