@@ -176,3 +176,29 @@ def test_identity_clusters_equal_union_find(spark):
     got = {r.patient_id: (r.cluster_id, r.cluster_size) for r in
            patient_plans.patient_identity_clusters(make(spark, "patients", pats)).collect()}
     assert got == want
+
+
+def test_bed_turnaround_equals_naive_pairs(spark):
+    from helpers import ts
+    from wardflow.plans import wards as ward_plans
+    w = make(spark, "wards", [{"ward_id": 1, "ward_name": "ICU A", "department": "C",
+                               "bed_capacity": 3, "ward_type": "ICU", "floor_number": 1,
+                               "nurse_station_contact": "x"}])
+    created = ts("2025-01-01 00:00:00")
+    stays_ = [  # bed 1: two turnovers; bed 2: one double booking; bed 9 is not a known bed
+        (1, 1, "2025-03-01 08:00:00", "2025-03-03 10:00:00"),
+        (2, 1, "2025-03-03 16:30:00", "2025-03-05 09:00:00"),
+        (3, 1, "2025-03-06 09:00:00", None),
+        (4, 2, "2025-03-01 08:00:00", "2025-03-04 08:00:00"),
+        (5, 2, "2025-03-02 08:00:00", "2025-03-02 20:00:00"),
+        (6, 9, "2025-03-01 08:00:00", "2025-03-02 08:00:00"),
+        (7, 9, "2025-03-03 08:00:00", None),
+    ]
+    adm = make(spark, "admissions", [
+        {"admission_id": i, "patient_id": i, "ward_id": 1, "bed_id": b,
+         "admission_datetime": ts(a), "discharge_datetime": ts(d) if d else None,
+         "created_at": created} for i, b, a, d in stays_])
+    (row,) = ward_plans.bed_turnaround(adm, w).collect()
+    # bed 1: 6.5 h and 24 h; bed 2: stay 5 starts before stay 4 leaves
+    assert (row.beds_used, row.turnovers, row.conflicts) == (2, 2, 1)
+    assert row.avg_turnaround_hours == 15.3

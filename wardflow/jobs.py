@@ -76,6 +76,11 @@ def daily_ward_census(spark, data_dir, start="2021-01-01", as_of=DEFAULT_AS_OF)
     return wards.daily_ward_census(f.admissions, f.wards, start, as_of)
 
 
+def bed_turnaround(spark, data_dir) -> DataFrame:
+    f = _f(spark, data_dir)
+    return wards.bed_turnaround(f.admissions, f.wards)
+
+
 def monthly_outcomes(spark, data_dir, start="2021-01-01", as_of=DEFAULT_AS_OF) -> DataFrame:
     f = _f(spark, data_dir)
     return wards.monthly_outcomes(f.admissions, f.wards, start, as_of)

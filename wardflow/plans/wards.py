@@ -15,7 +15,9 @@ from wardflow.functions.exprs import (
     DEFAULT_AS_OF, as_date, conform, date_lit, days_before, full_name,
     midnight_days_before, nz, one_row, ratio,
 )
+from wardflow.operators.sequence import next_in_sequence
 from wardflow.plans.common import catalog, is_active, patients_once, stays
+from wardflow.plans.prepare import bed_inventory
 
 
 def _total_beds(wards: DataFrame) -> DataFrame:
@@ -270,3 +272,44 @@ def monthly_outcomes(admissions: DataFrame, wards: DataFrame,
                        ratio(F.col("_census"), F.col("_days") * total_beds, 2)))
     return conform(out, "year_month string, discharges bigint, deaths bigint, "
                         "mortality_rate double, avg_bed_occupancy_rate double")
+
+
+def bed_turnaround(admissions: DataFrame, wards: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How long beds stand empty between a discharge and the next admission to them.
+
+    Stays (latest version each) with a bed, an admission time and a bed
+    that exists in the ward's inventory are ordered per bed by admission
+    time and id.  Each discharged stay followed by another stay in the same
+    bed gives one turnover: hours from its discharge to the next admission.
+    A next admission before the discharge is a double booking, counted as a
+    conflict and left out of the times.  One row per ward and month of the
+    discharge: beds_used, turnovers, conflicts, mean and approximate median
+    hours (1 decimal).  Neighbours are found per (bed, day), so a bed with a
+    very long history does not make one task large.
+    """
+    beds = catalog(bed_inventory(wards).select("bed_id", "ward_id"))
+    s = (stays(admissions, ["bed_id", "admission_datetime", "discharge_datetime"])
+         .where(F.col("bed_id").isNotNull() & F.col("admission_datetime").isNotNull())
+         .join(beds, "bed_id")
+         .withColumn("_day", F.to_date("admission_datetime"))
+         .withColumn("_ord", F.struct("admission_datetime", "admission_id")))
+    seq = next_in_sequence(s, "bed_id", "_day", "_ord", ["admission_datetime"])
+    gap_min = F.timestamp_diff("MINUTE", F.col("discharge_datetime"),
+                               F.col("next_admission_datetime"))
+    pairs = (seq.where(F.col("discharge_datetime").isNotNull()
+                       & F.col("next_admission_datetime").isNotNull())
+             .withColumn("_gap", gap_min)
+             .withColumn("month", F.trunc(F.to_date("discharge_datetime"), "month")))
+    ok = F.col("_gap") >= 0
+    out = (pairs.groupBy("ward_id", "month")
+           .agg(F.count_distinct("bed_id").alias("beds_used"),
+                F.count_if(ok).alias("turnovers"),
+                F.count_if(~ok).alias("conflicts"),
+                F.sum(F.when(ok, F.col("_gap"))).alias("_minutes"),
+                F.percentile_approx(F.when(ok, F.col("_gap")), 0.5, accuracy).alias("_p50"))
+           .withColumn("avg_turnaround_hours",
+                       ratio(F.col("_minutes"), F.col("turnovers") * 60, 1, factor=1))
+           .withColumn("median_turnaround_hours", F.round(F.col("_p50") / 60, 1)))
+    return conform(out, "ward_id bigint, month date, beds_used bigint, turnovers bigint, "
+                        "conflicts bigint, avg_turnaround_hours double, "
+                        "median_turnaround_hours double")
