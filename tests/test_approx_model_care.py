@@ -93,3 +93,28 @@ def test_lab_view_keeps_latest_and_tiers(spark):
     assert [(r.rank, r.lab_id, r.tier) for r in out] == [
         (1, 4, "normal"), (2, 3, "normal"), (3, 2, "abnormal")]
     assert math.isclose(len(out), 3)
+
+
+def test_binned_auc_matches_exact_auc(spark):
+    import datetime as dt
+    import random
+    from wardflow.plans.risk import risk_evaluation
+    rng = random.Random(3)
+    rows = []
+    for i in range(400):
+        positive = rng.random() < 0.3
+        score = min(1.0, max(0.0, rng.gauss(0.55 if positive else 0.45, 0.15)))
+        month = dt.date(2025, 1 + i % 2, 10)
+        rows.append((i, 1, month, "holdout", score, "x", positive))
+    rows.append((999, 1, dt.date(2025, 1, 10), "score", 0.9, "x", None))
+    scores = spark.createDataFrame(rows, "admission_id bigint, patient_id bigint, "
+                                   "discharge_date date, split string, risk_score double, "
+                                   "risk_band string, returned_within_30d boolean")
+    got = {r.month: r for r in risk_evaluation(scores).collect()}
+    for month in (dt.date(2025, 1, 1), dt.date(2025, 2, 1)):
+        mine = [(s, p) for _, _, d, sp, s, _, p in rows if sp == "holdout" and d.month == month.month]
+        pos = [s for s, p in mine if p]
+        neg = [s for s, p in mine if not p]
+        exact = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
+        assert got[month].stays == len(mine) and got[month].returns == len(pos)
+        assert abs(got[month].auc - exact) < 0.01

@@ -526,3 +526,7 @@ def vitals_stream_alerts(spark, data_dir, out_root: str | None = None):
 def readmission_risk_scores(spark, data_dir, as_of=DEFAULT_AS_OF):
     f = _f(spark, data_dir)
     return risk.readmission_risk_scores(f.admissions, f.patients, f.wards, f.diagnoses, as_of)
+
+
+def readmission_risk_evaluation(spark, data_dir, as_of=DEFAULT_AS_OF):
+    return risk.risk_evaluation(readmission_risk_scores(spark, data_dir, as_of))

@@ -17,10 +17,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.exprs import DEFAULT_AS_OF, as_date, conform
+from wardflow.functions.exprs import DEFAULT_AS_OF, as_date, conform, ratio
 from wardflow.functions.rules import READMISSION_DAYS
 from wardflow.operators.sequence import (
     count_in_prior_days, earliest_next_date, latest_prior_date,
@@ -123,3 +123,37 @@ def readmission_risk_scores(admissions: DataFrame, patients: DataFrame, wards: D
     return conform(out, "admission_id bigint, patient_id bigint, discharge_date date, "
                         "split string, risk_score double, risk_band string, "
                         "returned_within_30d boolean")
+
+
+def risk_evaluation(scores: DataFrame, bins: int = 1000) -> DataFrame:
+    """Monthly quality of the risk model on the held-out stays.
+
+    Per discharge month: stays, stays that returned within 30 days, the
+    observed return rate and the mean predicted risk (both percent,
+    1 decimal), and the area under the ROC curve (3 decimals).  The AUC is
+    computed from score histograms with ``bins`` buckets per month: counts
+    are aggregated per (month, bucket), and a window over at most ``bins``
+    rows per month adds up the pairs, so no month is ever sorted as a whole.
+    Pairs in the same bucket count one half, which bounds the error by the
+    share of pairs that fall in one bucket.
+    """
+    held = (scores.where((F.col("split") == "holdout") & F.col("returned_within_30d").isNotNull())
+            .withColumn("month", F.trunc("discharge_date", "month"))
+            .withColumn("_pos", F.col("returned_within_30d").cast("long")))
+    bucket = F.least(F.floor(F.col("risk_score") * bins), F.lit(bins - 1)).cast("int")
+    hist = (held.groupBy("month", bucket.alias("_bin"))
+            .agg(F.sum("_pos").alias("_p"), F.sum(1 - F.col("_pos")).alias("_n")))
+    below = Window.partitionBy("month").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = hist.withColumn("_n_below", F.coalesce(F.sum("_n").over(below), F.lit(0)))
+    auc = (pairs.groupBy("month")
+           .agg((F.sum(F.col("_p") * (F.col("_n_below") + F.col("_n") / 2))
+                 / (F.sum("_p") * F.sum("_n"))).alias("auc")))
+    summary = held.groupBy("month").agg(
+        F.count("*").alias("stays"), F.sum("_pos").alias("returns"),
+        F.avg("risk_score").alias("_mean_risk"))
+    out = (summary.join(auc, "month")
+           .withColumn("observed_rate", ratio("returns", "stays"))
+           .withColumn("mean_risk", F.round(F.col("_mean_risk") * 100, 1))
+           .withColumn("auc", F.round("auc", 3)))
+    return conform(out, "month date, stays bigint, returns bigint, observed_rate double, "
+                        "mean_risk double, auc double")
