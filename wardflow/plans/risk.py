@@ -135,7 +135,8 @@ def risk_evaluation(scores: DataFrame, bins: int = 1000) -> DataFrame:
     are aggregated per (month, bucket), and a window over at most ``bins``
     rows per month adds up the pairs, so no month is ever sorted as a whole.
     Pairs in the same bucket count one half, which bounds the error by the
-    share of pairs that fall in one bucket.
+    share of pairs that fall in one bucket.  A month without both returning
+    and non-returning stays has no AUC (null).
     """
     held = (scores.where((F.col("split") == "holdout") & F.col("returned_within_30d").isNotNull())
             .withColumn("month", F.trunc("discharge_date", "month"))
@@ -146,8 +147,8 @@ def risk_evaluation(scores: DataFrame, bins: int = 1000) -> DataFrame:
     below = Window.partitionBy("month").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     pairs = hist.withColumn("_n_below", F.coalesce(F.sum("_n").over(below), F.lit(0)))
     auc = (pairs.groupBy("month")
-           .agg((F.sum(F.col("_p") * (F.col("_n_below") + F.col("_n") / 2))
-                 / (F.sum("_p") * F.sum("_n"))).alias("auc")))
+           .agg(F.try_divide(F.sum(F.col("_p") * (F.col("_n_below") + F.col("_n") / 2)),
+                             F.sum("_p") * F.sum("_n")).alias("auc")))
     summary = held.groupBy("month").agg(
         F.count("*").alias("stays"), F.sum("_pos").alias("returns"),
         F.avg("risk_score").alias("_mean_risk"))
