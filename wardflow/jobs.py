@@ -529,4 +529,5 @@ def readmission_risk_scores(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 
 def readmission_risk_evaluation(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Monthly held-out return rate, mean predicted risk and AUC of the risk model."""
     return risk.risk_evaluation(readmission_risk_scores(spark, data_dir, as_of))
