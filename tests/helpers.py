@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with reference answers."""
+"""Helpers for comparing Spark results with answers of SQL statements."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ def diff(spark_rows, ref_rows, limit: int = 5) -> str:
     a, b = rows_of(spark_rows), rows_of(ref_rows)
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"spark only: {only_a}\nreference only: {only_b}"
+    return f"spark only: {only_a}\nsql only: {only_b}"
 
 
 def same_rows(spark_rows, ref_rows) -> bool:

@@ -1,12 +1,12 @@
-"""Every query with reference SQL returns the same rows and columns as the SQL."""
+"""Every query with a SQL statement returns the same rows and columns as the statement."""
 
 import pytest
 
 from helpers import diff, duck, same_rows
 from wardflow import jobs
-from wardflow.plans.reference import reference_sql
+from wardflow.plans.statements import query_sql
 
-REFERENCE = reference_sql()
+STATEMENTS = query_sql()
 
 
 @pytest.fixture(scope="module")
@@ -14,11 +14,11 @@ def con(sf001):
     return duck(sf001)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_matches_reference_sql(spark, sf001, con, name):
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_matches_sql(spark, sf001, con, name):
     df = getattr(jobs, name)(spark, sf001)
     got = df.collect()
-    ref = con.execute(REFERENCE[name])
+    ref = con.execute(STATEMENTS[name])
     ref_cols = [d[0] for d in ref.description]
     expected = ref.fetchall()
     assert df.columns == ref_cols
@@ -39,9 +39,9 @@ def odd_con(odd_dir):
     return duck(odd_dir)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_matches_sql_on_odd_rows(spark, odd_dir, odd_con, name):
     df = getattr(jobs, name)(spark, odd_dir)
     got = df.collect()
-    expected = odd_con.execute(REFERENCE[name]).fetchall()
+    expected = odd_con.execute(STATEMENTS[name]).fetchall()
     assert same_rows(got, expected), diff(got, expected)

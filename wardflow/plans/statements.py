@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def query_sql() -> dict[str, str]:
     folder = resources.files("wardflow.plans").joinpath("sql")
     out = {}
     for item in sorted(folder.iterdir(), key=lambda p: p.name):
