@@ -207,3 +207,25 @@ def test_ingest_csv_folder(spark, sf0001, tmp_path):
     empty.mkdir()
     with pytest.raises(ValueError):
         warehouse.ingest_csv(spark, str(empty))
+
+
+def test_restarted_dose_stream_sees_new_stays(spark, tmp_path):
+    wards = make(spark, "wards", [{"ward_id": w, "ward_name": f"W{w}", "department": "D",
+                                   "bed_capacity": 10, "ward_type": "G", "floor_number": 1,
+                                   "nurse_station_contact": "x"} for w in (1, 2)])
+    first = make(spark, "admissions", [{"admission_id": 1, "patient_id": 1, "ward_id": 1,
+                                        "created_at": ts("2025-01-01 00:00:00")}])
+    both = make(spark, "admissions", [{"admission_id": 1, "patient_id": 1, "ward_id": 1,
+                                       "created_at": ts("2025-01-01 00:00:00")},
+                                      {"admission_id": 2, "patient_id": 2, "ward_id": 2,
+                                       "created_at": ts("2025-01-02 00:00:00")}])
+    due = ts("2025-01-03 08:00:00")
+    dose = {"patient_id": 1, "medication_id": 1, "dosage": "x", "scheduled_datetime": due,
+            "status": "Given", "created_at": due}
+    landing, out_root = str(tmp_path / "landing"), str(tmp_path / "out")
+    make(spark, "doses", [{**dose, "mar_id": 1, "admission_id": 1}]).write.parquet(landing)
+    streams.dose_stream_ward_adherence(spark, landing, first, wards, out_root)
+    make(spark, "doses", [{**dose, "mar_id": 2, "admission_id": 2}]).write.mode(
+        "append").parquet(landing)
+    got = streams.dose_stream_ward_adherence(spark, landing, both, wards, out_root).collect()
+    assert sorted((r.ward_id, r.scheduled) for r in got) == [(1, 1), (2, 1)]

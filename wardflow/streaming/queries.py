@@ -10,6 +10,8 @@ newest row per key of that log (merge on read).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +26,14 @@ from wardflow.streaming.feeds import (
 )
 
 def _materialise(store: TableStore, name: str, df: DataFrame) -> DataFrame:
-    """Write the static side of a stream-static join once and read it back.
+    """Write the static side of a stream-static join once per start and read it back.
 
     Otherwise each micro-batch would re-run the plan that builds it (for
-    stays, a de-duplication of the whole admissions feed).
+    stays, a de-duplication of the whole admissions feed).  Every start of
+    the stream writes a fresh copy, so a restart sees the current input.
     """
-    store.write(f"_static/{name}", df, "0")
-    return store.read(f"_static/{name}")
+    path = store.write(f"_static/{name}", df, uuid.uuid4().hex)
+    return store.spark.read.parquet(path)
 
 
 STAY_COLUMNS = ("patient_id", "ward_id", "discharge_date", "length_of_stay", "total_charges")
