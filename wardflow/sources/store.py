@@ -111,12 +111,16 @@ class TableStore:
         self._fs.write_text(self._commit_path(name, run_id), target)
         return target
 
-    def current_path(self, name: str) -> str:
+    def current_run(self, name: str) -> str:
+        """Run id of the newest published snapshot of ``name``."""
         runs = sorted(n for n in self._fs.list_names(f"{self.root}/{name}/{COMMITS}")
                       if not n.startswith("."))
         if not runs:
             raise FileNotFoundError(f"table {name!r} has no published snapshot in {self.root}")
-        return self._fs.read_text(self._commit_path(name, runs[-1]))
+        return runs[-1]
+
+    def current_path(self, name: str) -> str:
+        return self._fs.read_text(self._commit_path(name, self.current_run(name)))
 
     def read(self, name: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
         reader = self.spark.read.format(fmt).options(**options)

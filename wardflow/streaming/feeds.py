@@ -56,15 +56,61 @@ def upsert_sink(store: TableStore, table: str) -> Callable:
 
 
 def read_upserted(store: TableStore, table: str, keys: Sequence[str]) -> DataFrame | None:
-    """The current keyed table: per key, the row of the latest batch (None if empty)."""
-    log = read_appended(store, table)
-    if log is None:
+    """The current keyed table: per key, the row of the latest batch (None if empty).
+
+    Reads the compacted base (if any) and the parts appended after it.
+    """
+    frames, covered = [], -1
+    try:
+        covered = int(store.current_run(f"{table}/base"))
+        frames.append(store.read(f"{table}/base"))
+    except FileNotFoundError:
+        pass
+    for path in _part_paths(store, table, after=covered):
+        frames.append(store.spark.read.parquet(path))
+    if not frames:
         return None
+    log = frames[0]
+    for f in frames[1:]:
+        log = log.unionByName(f)
     cols = [c for c in log.columns if c not in (*keys, "_batch")]
-    latest = (log.groupBy(*keys)
-              .agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("_v"))
-              .select(*keys, "_v.*"))
-    return latest
+    return (log.groupBy(*keys)
+            .agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("_v"))
+            .select(*keys, "_v.*"))
+
+
+def compact_upserted(store: TableStore, table: str, keys: Sequence[str]) -> None:
+    """Fold a keyed change log into a new base snapshot: one row per key.
+
+    Readers switch to the new base when it is published and skip the parts
+    it covers, so reads stop growing with the number of batches.  Parts are
+    kept (nothing is deleted); a retention policy on the folder may drop
+    parts older than the newest base.
+    """
+    parts = _part_numbers(store, table)
+    if not parts:
+        return
+    current = read_upserted(store, table, keys)
+    last = parts[-1]
+    store.write(f"{table}/base", current.withColumn("_batch", F.lit(last).cast("long")),
+                batch_id(last))
+
+
+def _part_numbers(store: TableStore, table: str) -> list[int]:
+    fs = _Fs(store.spark)
+    return sorted(int(n) for n in fs.list_names(f"{store.root}/{table}/parts") if n.isdigit())
+
+
+def _part_paths(store: TableStore, table: str, after: int = -1) -> list[str]:
+    paths = []
+    for n in _part_numbers(store, table):
+        if n <= after:
+            continue
+        try:
+            paths.append(store.current_path(f"{table}/parts/{batch_id(n)}"))
+        except FileNotFoundError:
+            continue
+    return paths
 
 
 def append_sink(store: TableStore, table: str) -> Callable:
@@ -76,14 +122,7 @@ def append_sink(store: TableStore, table: str) -> Callable:
 
 def read_appended(store: TableStore, table: str) -> DataFrame | None:
     """All committed parts of an appended table (None before the first part)."""
-    fs = _Fs(store.spark)
-    parts = sorted(n for n in fs.list_names(f"{store.root}/{table}/parts") if n.isdigit())
-    paths = []
-    for p in parts:
-        try:
-            paths.append(store.current_path(f"{table}/parts/{p}"))
-        except FileNotFoundError:
-            continue
+    paths = _part_paths(store, table)
     if not paths:
         return None
     return store.spark.read.parquet(*paths)
