@@ -202,3 +202,13 @@ def test_bed_turnaround_equals_naive_pairs(spark):
     # bed 1: 6.5 h and 24 h; bed 2: stay 5 starts before stay 4 leaves
     assert (row.beds_used, row.turnovers, row.conflicts) == (2, 2, 1)
     assert row.avg_turnaround_hours == 15.3
+
+
+def test_identity_clusters_on_a_long_chain(spark):
+    # records linked in a chain: each shares a phone with the next
+    pats = [{"patient_id": i, "mrn": f"M{i}", "phone": f"P{i // 2}" if i % 2 == 0 else f"P{(i - 1) // 2}",
+             "email": f"e{(i + 1) // 2}@x.org", "first_name": "a", "last_name": "b"}
+            for i in range(0, 64)]
+    got = {r.patient_id: (r.cluster_id, r.cluster_size) for r in
+           patient_plans.patient_identity_clusters(make(spark, "patients", pats)).collect()}
+    assert got == {i: (0, 64) for i in range(64)}

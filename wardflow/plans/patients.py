@@ -83,7 +83,8 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
 
     Every identifier shared by several records links each of them to the
     smallest id holding it (a star, never all pairs), then the smallest id
-    is propagated along the links until no label changes.  Labels are
+    is propagated along the links, with pointer jumping, until no label
+    changes.  Labels are
     checkpointed to the cluster's checkpoint folder every round, so the
     plan stays short and a lost executor only repeats the current round.
     """
@@ -101,9 +102,15 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     while True:
         offered = (edges.join(labels.withColumnRenamed("patient_id", "b"), "b")
                    .select(F.col("a").alias("patient_id"), "label"))
-        new = (labels.unionByName(offered).groupBy("patient_id")
-               .agg(F.min("label").alias("label")))
-        new = new.checkpoint()
+        spread = (labels.unionByName(offered).groupBy("patient_id")
+                  .agg(F.min("label").alias("label")))
+        # pointer jumping: take the label of your label, which halves the
+        # length of chains, so long chains converge in logarithmic rounds
+        jumped = (spread.join(spread.select(F.col("patient_id").alias("label"),
+                                            F.col("label").alias("_via")), "label", "left")
+                  .select("patient_id", F.least("label", F.coalesce("_via", "label"))
+                          .alias("label")))
+        new = jumped.checkpoint()
         changed = (new.join(labels.withColumnRenamed("label", "_old"), "patient_id")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = new
