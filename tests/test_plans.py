@@ -44,3 +44,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     c = readmissions.readmission_episodes(f.admissions).collect()
     d = readmissions.readmission_episodes(spread_adm).collect()
     assert rows_of(c) == rows_of(d)
+
+
+TIME_SENSITIVE = ["dose_status_by_ward", "late_arrivals", "stay_medications",
+                  "admission_time_pattern", "nurse_workload", "clean_doses", "gold_doses",
+                  "dose_timing_by_hour", "top_procedures"]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    before = {n: rows_of(getattr(jobs, n)(spark, sf001).collect()) for n in TIME_SENSITIVE}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        after = {n: rows_of(getattr(jobs, n)(spark, sf001).collect()) for n in TIME_SENSITIVE}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [n for n in TIME_SENSITIVE if before[n] != after[n]] == []

@@ -41,8 +41,12 @@ def date_lit(value) -> Column:
 
 
 def ts_lit(value) -> Column:
-    """A ``timestamp_ntz`` literal (wall-clock time, no zone)."""
-    return F.lit(as_timestamp(value)).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal (wall-clock time, no zone).
+
+    Built from text, so neither the driver's nor the session's time zone
+    can shift it.
+    """
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def days_before(as_of, days: int) -> Column:
