@@ -9,7 +9,8 @@ also cuts the lineage between layers.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,18 @@ from wardflow.sources.schemas import FEEDS, schema
 from wardflow.sources.store import TableStore, _Fs
 
 
+def in_parallel(tasks: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent Spark jobs concurrently from driver threads.
+
+    Each task submits its own jobs; Spark schedules them side by side, so
+    small tables do not wait for large ones.  Results are keyed like
+    ``tasks``; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_id(run_ts) -> str:
     return as_timestamp(run_ts).strftime("%Y%m%dT%H%M%S")
 
@@ -46,20 +59,25 @@ def bronze_ingest(spark: SparkSession, source_dir: str, out_root: str,
     store = TableStore(spark, out_root)
     fs = _Fs(spark)
     rid = run_id(run_ts)
-    report = []
+    sources = {}
     for name in feeds:
         path = feed_path(source_dir, name)
         if not fs.exists(path):
             raise FileNotFoundError(f"missing source feed {name!r} at {path}")
-        raw = spark.read.schema(schema(name)).parquet(path)
+        sources[name] = (path, spark.read.schema(schema(name)).parquet(path))
+
+    def load(name: str) -> tuple:
+        path, raw = sources[name]
         rows_read = raw.count()
         if rows_read == 0:
             raise ValueError(f"source feed {name!r} at {path} is empty")
         bronze = raw.select("*", ts_lit(run_ts).alias("load_timestamp"),
                             F.col("_metadata.file_path").alias("source_file"))
         store.write(f"bronze_{name}", bronze, rid)
-        rows_written = store.read(f"bronze_{name}").count()
-        report.append((name, rows_read, rows_written))
+        return (name, rows_read, store.read(f"bronze_{name}").count())
+
+    done = in_parallel({name: (lambda n=name: load(n)) for name in sources})
+    report = [done[name] for name in sources]
     return _report(spark, report, "table_name string, rows_read bigint, rows_written bigint")
 
 
@@ -111,6 +129,9 @@ def warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame], out_root:
                       as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Nightly rebuild: silver, gold, the two aggregates, then the quality checks.
 
+    The layers are built in that order; the tables of one layer are built
+    side by side.
+
     ``raw`` holds the bronze or raw frames of admissions, doses, vitals,
     activities, patients and wards.  Returns rows written per table.
     """
@@ -124,20 +145,33 @@ def warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame], out_root:
         counts[name] = written.count()
         return written
 
-    s_adm = build("clean_admissions", silver.clean_admissions(raw["admissions"], run_ts))
-    s_dose = build("clean_doses", silver.clean_doses(raw["doses"], run_ts))
-    s_vit = build("clean_vitals", silver.clean_vitals(raw["vitals"], run_ts))
-    s_act = build("clean_activities", silver.clean_activities(raw["activities"], run_ts))
-    g_adm = build("gold_admissions", gold.gold_admissions(s_adm, run_ts))
-    g_dose = build("gold_doses", gold.gold_doses(s_dose, run_ts))
-    build("gold_vitals", gold.gold_vitals(s_vit, run_ts))
-    build("gold_activities", gold.gold_activities(s_act, run_ts))
-    build("daily_ward_metrics", gold.daily_ward_metrics(g_adm, g_dose, raw["wards"], as_of))
-    build("monthly_kpis", gold.monthly_kpis(g_adm))
-    build("check_duplicate_ids", quality.check_duplicate_ids(g_adm))
-    build("check_date_ranges", quality.check_date_ranges(g_adm))
-    build("check_orphans", quality.check_orphans(g_adm, raw["patients"]))
-    build("check_adherence", quality.check_adherence(g_dose))
+    def layer(plans: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Build the tables of one layer side by side; layers run in order."""
+        return in_parallel({n: (lambda n=n, p=p: build(n, p())) for n, p in plans.items()})
+
+    s = layer({
+        "clean_admissions": lambda: silver.clean_admissions(raw["admissions"], run_ts),
+        "clean_doses": lambda: silver.clean_doses(raw["doses"], run_ts),
+        "clean_vitals": lambda: silver.clean_vitals(raw["vitals"], run_ts),
+        "clean_activities": lambda: silver.clean_activities(raw["activities"], run_ts),
+    })
+    g = layer({
+        "gold_admissions": lambda: gold.gold_admissions(s["clean_admissions"], run_ts),
+        "gold_doses": lambda: gold.gold_doses(s["clean_doses"], run_ts),
+        "gold_vitals": lambda: gold.gold_vitals(s["clean_vitals"], run_ts),
+        "gold_activities": lambda: gold.gold_activities(s["clean_activities"], run_ts),
+    })
+    g_adm, g_dose = g["gold_admissions"], g["gold_doses"]
+    layer({
+        "daily_ward_metrics": lambda: gold.daily_ward_metrics(g_adm, g_dose, raw["wards"], as_of),
+        "monthly_kpis": lambda: gold.monthly_kpis(g_adm),
+    })
+    layer({
+        "check_duplicate_ids": lambda: quality.check_duplicate_ids(g_adm),
+        "check_date_ranges": lambda: quality.check_date_ranges(g_adm),
+        "check_orphans": lambda: quality.check_orphans(g_adm, raw["patients"]),
+        "check_adherence": lambda: quality.check_adherence(g_dose),
+    })
     return _report(spark, [(n, counts[n]) for n in REFRESH_ORDER],
                    "table_name string, row_count bigint")
 
@@ -171,11 +205,13 @@ def csv_export(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
     """
     store = TableStore(spark, out_root)
     rid = run_id(run_ts)
-    report = []
-    for name, df in tables.items():
+
+    def export(name: str, df: DataFrame) -> tuple:
         store.write(name, df, rid, fmt="csv", **CSV_OPTIONS)
-        report.append((name, read_csv_export(spark, out_root, name, df.schema).count()))
-    return _report(spark, report, "table_name string, row_count bigint")
+        return (name, read_csv_export(spark, out_root, name, df.schema).count())
+
+    done = in_parallel({n: (lambda n=n, df=df: export(n, df)) for n, df in tables.items()})
+    return _report(spark, [done[n] for n in tables], "table_name string, row_count bigint")
 
 
 def read_csv_export(spark: SparkSession, out_root: str, name: str,
@@ -209,12 +245,15 @@ def deduplicate_feeds(spark: SparkSession, feeds: dict[str, DataFrame], out_root
     """
     store = TableStore(spark, out_root)
     rid = run_id(run_ts)
-    report = []
-    for name, df in feeds.items():
+
+    def dedup(name: str, df: DataFrame) -> tuple:
         store.write(name, df.distinct(), rid)
         rows_in = df.count()
         rows_out = store.read(name).count()
-        report.append((name, rows_in, rows_out, rows_in - rows_out))
+        return (name, rows_in, rows_out, rows_in - rows_out)
+
+    done = in_parallel({n: (lambda n=n, df=df: dedup(n, df)) for n, df in feeds.items()})
+    report = [done[n] for n in feeds]
     return _report(spark, report, "table_name string, rows_in bigint, rows_out bigint, "
                                   "copies_removed bigint")
 
