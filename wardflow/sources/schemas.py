@@ -9,6 +9,8 @@ time.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql.types import StructType
 
 # Fixed reference catalogs: small, change rarely, first column unique.
@@ -113,6 +115,7 @@ DDL = {
 ID_COLUMN = {name: ddl.split(" ", 1)[0] for name, ddl in DDL.items()}
 
 
+@lru_cache(maxsize=None)
 def schema(name: str) -> StructType:
-    """The declared ``StructType`` of a feed."""
+    """The declared ``StructType`` of a feed (parsed once per process)."""
     return StructType.fromDDL(DDL[name])
