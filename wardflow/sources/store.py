@@ -28,12 +28,11 @@ def work_root(spark: SparkSession) -> str:
     a folder under the session's warehouse directory is taken and also set
     as the checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        # spark.checkpoint.dir cannot be changed on a running session; the
+        # context's checkpoint folder can, and that is what checkpoint() uses
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_wardflow_work"
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
