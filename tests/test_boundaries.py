@@ -235,3 +235,25 @@ def test_rounding_is_half_up_on_exact_values(spark):
     assert got == [12.5, 37.5, -12.5, 33.3]
     got2 = [r[0] for r in df.select(ratio(F.col("n"), F.col("d"), 1, factor=1)).collect()]
     assert got2 == [0.1, 0.4, -0.1, 0.3]
+
+
+def test_ratio_equals_decimal_half_up_on_random_integers(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from wardflow.functions.exprs import ratio
+    rng = random.Random(5)
+    rows = [(rng.randint(-10**9, 10**9), rng.choice([-1, 1]) * rng.randint(1, 10**6))
+            for _ in range(2000)]
+    rows += [(1, 8), (3, 8), (5, 8), (-5, 8), (0, 7), (1, 2000), (7, 0)]
+    df = spark.createDataFrame(rows, "n bigint, d bigint")
+    for scale, factor in ((1, 100), (2, 100), (0, 1), (1, 1), (2, 1)):
+        got_col = df.select(ratio(F.col("n"), F.col("d"), scale, factor)).collect()
+        got_sql = df.select(ratio("n", "d", scale, factor)).collect()
+        for (n, d), a, b in zip(rows, got_col, got_sql):
+            if d == 0:
+                assert a[0] is None and b[0] is None
+                continue
+            exact = (Decimal(factor) * Decimal(n) / Decimal(d)).quantize(
+                Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP)
+            assert a[0] == float(exact) == b[0], (n, d, scale, factor)
