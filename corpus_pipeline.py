@@ -24,10 +24,10 @@ def whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a letter, and those whose language the network can't tell with even odds."""
+    """Drops documents without a letter, and those that fit no known language to four tenths."""
     network = language.train(docs)
     named = whole_rows(docs).withColumn("found", language.language_of(F.col("row.text"), network))
-    return named.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= 0.5)).select("row.*")
+    return named.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= 0.4)).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
