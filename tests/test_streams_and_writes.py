@@ -6,6 +6,7 @@ import pytest
 from helpers import make, rows_of, ts
 from pyspark.sql import functions as F
 
+from wardflow.sources.store import TableStore
 from wardflow.plans import patients as patient_plans
 from wardflow.plans import warehouse
 from wardflow.sources.feeds import Feeds
@@ -146,11 +147,10 @@ def test_refresh_is_idempotent_and_resumable(spark, sf0001, tmp_path):
     assert first == again
     # an interrupted run: only the first table was published before the stop
     from wardflow.plans import silver
-    from wardflow.sources.store import TableStore
     partial = str(tmp_path / "partial")
     TableStore(spark, partial).write(
-        "clean_admissions", silver.clean_admissions(raw["admissions"], run), warehouse.run_id(run))
-    resumed = warehouse.warehouse_refresh(spark, raw, partial, run_ts=run).collect()
+        "clean_admissions", silver.clean_admissions(raw["admissions"], run), "night-1")
+    resumed = warehouse.warehouse_refresh(spark, raw, partial, run_ts=run, resume="night-1").collect()
     assert resumed == first
     a, b = TableStore(spark, full), TableStore(spark, partial)
     for name in warehouse.REFRESH_ORDER:
@@ -174,7 +174,6 @@ def test_feed_dedup_is_idempotent(spark, sf0001, tmp_path):
     feeds = {"admissions": f.admissions, "vitals": f.vitals}
     out = str(tmp_path / "d1")
     warehouse.deduplicate_feeds(spark, feeds, out)
-    from wardflow.sources.store import TableStore
     store = TableStore(spark, out)
     again = warehouse.deduplicate_feeds(
         spark, {n: store.read(n) for n in feeds}, str(tmp_path / "d2")).collect()
@@ -232,7 +231,6 @@ def test_restarted_dose_stream_sees_new_stays(spark, tmp_path):
 
 
 def test_compacted_change_log_reads_the_same(spark, sf0001, tmp_path):
-    from wardflow.sources.store import TableStore
     from wardflow.streaming.feeds import compact_upserted, read_upserted
     adm = Feeds(spark, sf0001).admissions
     pieces = _land_files(spark, adm, str(tmp_path / "parts"), 3, "created_at")
@@ -249,3 +247,74 @@ def test_compacted_change_log_reads_the_same(spark, sf0001, tmp_path):
         "admission_id", "patient_id", "ward_id", "discharge_date", "length_of_stay",
         "total_charges", "created_at")
     assert rows_of(final.collect()) == rows_of(expected.collect())
+
+
+def _stay(i: int, **values) -> dict:
+    return {"admission_id": i, "patient_id": i, "ward_id": 1, "admission_type": "Emergency",
+            "created_at": ts("2025-01-01 00:00:00"), **values}
+
+
+def test_reused_folder_reports_its_own_run(spark, tmp_path):
+    out = str(tmp_path / "dedup")
+    small = make(spark, "admissions", [_stay(1), _stay(1), _stay(2)])
+    large = make(spark, "admissions", [_stay(i) for i in range(9)])
+    for feed, counts in ((large, (9, 9, 0)), (small, (3, 2, 1)), (large, (9, 9, 0))):
+        row = warehouse.deduplicate_feeds(spark, {"admissions": feed}, out).first()
+        assert (row.rows_in, row.rows_out, row.copies_removed) == counts
+    assert TableStore(spark, out).read("admissions").count() == 9
+
+
+def test_resume_token_skips_published_tables(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "t"))
+    first = store.write("t", spark.range(3), "z-run")
+    assert store.write("t", spark.range(5), "z-run") == first
+    later = store.write("t", spark.range(4), "a-run")
+    assert store.current_path("t") == later and store.current_run("t") == "a-run"
+
+
+def test_streams_do_not_depend_on_file_order(spark, tmp_path):
+    wards = make(spark, "wards", [{"ward_id": 1}])
+    stays = make(spark, "admissions", [_stay(1)])
+    doses, vitals = [], []
+    for k, day in enumerate(("2025-06-01", "2025-03-01", "2025-01-01")):  # newest first
+        at = ts(f"{day} 08:00:00")
+        doses.append([{"mar_id": k, "admission_id": 1, "scheduled_datetime": at, "status": "Given",
+                       "created_at": at}] * 2)
+        vitals.append([{"vital_id": k, "admission_id": 1, "patient_id": 1, "recorded_datetime": at,
+                        "oxygen_saturation": 70, "created_at": at}] * 2)
+    jobs = {"doses": (doses, lambda d, o: streams.dose_stream_ward_adherence(spark, d, stays, wards, o)),
+            "vitals": (vitals, lambda d, o: streams.vitals_stream_alerts(spark, d, o))}
+    for feed, (files, run) in jobs.items():
+        landing = str(tmp_path / feed)
+        for rows in files:
+            make(spark, feed, rows).write.mode("append").parquet(landing)
+            stepwise = run(landing, str(tmp_path / f"{feed}-steps")).collect()
+        assert len(stepwise) == 3
+        assert rows_of(stepwise) == rows_of(run(landing, str(tmp_path / f"{feed}-once")).collect())
+
+
+def test_ingest_csv_keeps_columns_by_name(spark, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "wards.csv").write_text("ward_id,extra,ward_name,bed_capacity\n7,surplus,North,12\n")
+    warehouse.ingest_csv(spark, str(folder))
+    row = spark.table("wards").first()
+    assert (row.ward_id, row.ward_name, row.bed_capacity, row.extra, row.department) == (7, "North", 12, "surplus", None)
+
+
+def test_jobs_store_what_they_return(spark, sf0001, tmp_path):
+    from wardflow import jobs
+    for name in ("clean_vitals", "gold_doses", "monthly_kpis", "check_constraints", "quarantine_rejects", "patient_scd2"):
+        out = str(tmp_path / name)
+        rows = getattr(jobs, name)(spark, sf0001, out_root=out).collect()
+        assert rows_of(TableStore(spark, out).read(name).collect()) == rows_of(rows), name
+
+
+def test_thirty_second_overlap_is_a_double_booking(spark):
+    from wardflow.plans.wards import bed_turnaround
+    wards = make(spark, "wards", [{"ward_id": 1, "bed_capacity": 2}])
+    stays = make(spark, "admissions", [
+        _stay(1, bed_id=1, admission_datetime=ts("2025-01-01 08:00:00"), discharge_datetime=ts("2025-01-02 08:00:30")),
+        _stay(2, bed_id=1, admission_datetime=ts("2025-01-02 08:00:00"))])
+    row = bed_turnaround(stays, wards).first()
+    assert (row.turnovers, row.conflicts) == (0, 1)

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.exprs import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from wardflow.plans import (
-    alerts, clinical, finance, flow, gold, medication, patients, prepare, quality,
+    alerts, care, clinical, finance, flow, gold, medication, patients, prepare, quality,
     readmissions, records, risk, silver, warehouse, wards,
 )
 from wardflow.sources.feeds import Feeds, feed_path
 from wardflow.sources.schemas import GROWING
-from wardflow.sources.store import fresh_dir
+from wardflow.sources.store import TableStore, fresh_dir
 from wardflow.streaming import queries as streams
 
 
@@ -362,116 +362,133 @@ def dataset_summary(spark, data_dir) -> DataFrame:
                                    f.activities, f.procedures)
 
 
-# --- silver, gold and checks (lazy views of the warehouse builds) ----------
+# --- silver, gold and checks: each job stores its table and returns the stored rows ---
 
-def clean_admissions(spark, data_dir, run_ts=DEFAULT_RUN_TS,
-                     keep_open_stays: bool = False) -> DataFrame:
-    return silver.clean_admissions(_f(spark, data_dir).admissions, run_ts, keep_open_stays)
+def _stored(spark, name: str, df: DataFrame, out_root: str | None) -> DataFrame:
+    return TableStore(spark, out_root or fresh_dir(spark, name)).stored(name, df)
 
 
-def clean_doses(spark, data_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return silver.clean_doses(_f(spark, data_dir).doses, run_ts)
+def _silver(spark, data_dir, name: str, run_ts) -> DataFrame:
+    return getattr(silver, f"clean_{name}")(_f(spark, data_dir).table(name), run_ts)
 
 
-def clean_vitals(spark, data_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return silver.clean_vitals(_f(spark, data_dir).vitals, run_ts)
+def _gold(spark, data_dir, name: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    return getattr(gold, f"gold_{name}")(_silver(spark, data_dir, name, run_ts), run_ts)
 
 
-def clean_activities(spark, data_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return silver.clean_activities(_f(spark, data_dir).activities, run_ts)
+def clean_admissions(spark, data_dir, run_ts=DEFAULT_RUN_TS, keep_open_stays: bool = False,
+                     out_root: str | None = None) -> DataFrame:
+    return _stored(spark, "clean_admissions", silver.clean_admissions(
+        _f(spark, data_dir).admissions, run_ts, keep_open_stays), out_root)
 
 
-def quarantine_rejects(spark, data_dir) -> DataFrame:
+def clean_doses(spark, data_dir, run_ts=DEFAULT_RUN_TS, out_root: str | None = None) -> DataFrame:
+    return _stored(spark, "clean_doses", _silver(spark, data_dir, "doses", run_ts), out_root)
+
+
+def clean_vitals(spark, data_dir, run_ts=DEFAULT_RUN_TS, out_root: str | None = None) -> DataFrame:
+    return _stored(spark, "clean_vitals", _silver(spark, data_dir, "vitals", run_ts), out_root)
+
+
+def clean_activities(spark, data_dir, run_ts=DEFAULT_RUN_TS, out_root: str | None = None) -> DataFrame:
+    return _stored(spark, "clean_activities", _silver(spark, data_dir, "activities", run_ts), out_root)
+
+
+def quarantine_rejects(spark, data_dir, out_root: str | None = None) -> DataFrame:
     f = _f(spark, data_dir)
-    return silver.quarantine_rejects(f.admissions, f.doses, f.vitals, f.activities)
+    return _stored(spark, "quarantine_rejects", silver.quarantine_rejects(
+        f.admissions, f.doses, f.vitals, f.activities), out_root)
 
 
-def gold_admissions(spark, data_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return gold.gold_admissions(clean_admissions(spark, data_dir, run_ts), run_ts)
+def gold_admissions(spark, data_dir, run_ts=DEFAULT_RUN_TS, out_root: str | None = None) -> DataFrame:
+    return _stored(spark, "gold_admissions", _gold(spark, data_dir, "admissions", run_ts), out_root)
 
 
-def gold_doses(spark, data_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return gold.gold_doses(clean_doses(spark, data_dir, run_ts), run_ts)
+def gold_doses(spark, data_dir, run_ts=DEFAULT_RUN_TS, out_root: str | None = None) -> DataFrame:
+    return _stored(spark, "gold_doses", _gold(spark, data_dir, "doses", run_ts), out_root)
 
 
-def gold_vitals(spark, data_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return gold.gold_vitals(clean_vitals(spark, data_dir, run_ts), run_ts)
+def gold_vitals(spark, data_dir, run_ts=DEFAULT_RUN_TS, out_root: str | None = None) -> DataFrame:
+    return _stored(spark, "gold_vitals", _gold(spark, data_dir, "vitals", run_ts), out_root)
 
 
-def gold_activities(spark, data_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return gold.gold_activities(clean_activities(spark, data_dir, run_ts), run_ts)
+def gold_activities(spark, data_dir, run_ts=DEFAULT_RUN_TS, out_root: str | None = None) -> DataFrame:
+    return _stored(spark, "gold_activities", _gold(spark, data_dir, "activities", run_ts), out_root)
 
 
-def daily_ward_metrics(spark, data_dir, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return gold.daily_ward_metrics(gold_admissions(spark, data_dir, run_ts),
-                                   gold_doses(spark, data_dir, run_ts),
-                                   _f(spark, data_dir).wards, as_of)
+def daily_ward_metrics(spark, data_dir, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS,
+                       out_root: str | None = None) -> DataFrame:
+    return _stored(spark, "daily_ward_metrics", gold.daily_ward_metrics(
+        _gold(spark, data_dir, "admissions", run_ts), _gold(spark, data_dir, "doses", run_ts),
+        _f(spark, data_dir).wards, as_of), out_root)
 
 
-def monthly_kpis(spark, data_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return gold.monthly_kpis(gold_admissions(spark, data_dir, run_ts))
+def monthly_kpis(spark, data_dir, run_ts=DEFAULT_RUN_TS, out_root: str | None = None) -> DataFrame:
+    return _stored(spark, "monthly_kpis", gold.monthly_kpis(
+        _gold(spark, data_dir, "admissions", run_ts)), out_root)
 
 
 def check_duplicate_ids(spark, data_dir) -> DataFrame:
-    return quality.check_duplicate_ids(gold_admissions(spark, data_dir))
+    return quality.check_duplicate_ids(_gold(spark, data_dir, "admissions"))
 
 
 def check_date_ranges(spark, data_dir) -> DataFrame:
-    return quality.check_date_ranges(gold_admissions(spark, data_dir))
+    return quality.check_date_ranges(_gold(spark, data_dir, "admissions"))
 
 
 def check_orphans(spark, data_dir) -> DataFrame:
-    return quality.check_orphans(gold_admissions(spark, data_dir), _f(spark, data_dir).patients)
+    return quality.check_orphans(_gold(spark, data_dir, "admissions"), _f(spark, data_dir).patients)
 
 
 def check_adherence(spark, data_dir) -> DataFrame:
-    return quality.check_adherence(gold_doses(spark, data_dir))
+    return quality.check_adherence(_gold(spark, data_dir, "doses"))
 
 
-def check_constraints(spark, data_dir) -> DataFrame:
+def check_constraints(spark, data_dir, out_root: str | None = None) -> DataFrame:
     f = _f(spark, data_dir)
     tables = {name: f.table(name) for name in (
         "wards", "diagnoses", "medications", "procedure_catalog", "staff", "patients",
         "admissions", "doses", "vitals", "activities", "procedures")}
     tables["bed_inventory"] = prepare.bed_inventory(f.wards)
-    return quality.check_constraints(tables)
+    return _stored(spark, "check_constraints", quality.check_constraints(tables), out_root)
 
 
 # --- loading, refresh, export ---------------------------------------------
 
-def bronze_ingest(spark, data_dir, run_ts=DEFAULT_RUN_TS, out_root: str | None = None):
+def bronze_ingest(spark, data_dir, run_ts=DEFAULT_RUN_TS, out_root: str | None = None,
+                  resume: str | None = None):
     """Bronze load of all twelve feeds into a new folder under the work root."""
     out = out_root or fresh_dir(spark, "bronze")
-    return warehouse.bronze_ingest(spark, data_dir, out, run_ts)
+    return warehouse.bronze_ingest(spark, data_dir, out, run_ts, resume=resume)
 
 
 def warehouse_refresh(spark, data_dir, as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS,
-                      out_root: str | None = None):
+                      out_root: str | None = None, resume: str | None = None):
     f = _f(spark, data_dir)
     raw = {n: f.table(n) for n in ("admissions", "doses", "vitals", "activities", "patients",
                                    "wards")}
     out = out_root or fresh_dir(spark, "warehouse")
-    return warehouse.warehouse_refresh(spark, raw, out, as_of, run_ts)
+    return warehouse.warehouse_refresh(spark, raw, out, as_of, run_ts, resume)
 
 
 EXPORTED = ("wards", "diagnoses", "medications", "procedure_catalog", "staff", "patients",
             "admissions", "doses", "vitals", "activities", "procedures")
 
 
-def csv_export(spark, data_dir, run_ts=DEFAULT_RUN_TS, out_root: str | None = None):
+def csv_export(spark, data_dir, out_root: str | None = None, resume: str | None = None):
     f = _f(spark, data_dir)
     out = out_root or fresh_dir(spark, "csv")
-    return warehouse.csv_export(spark, {n: f.table(n) for n in EXPORTED}, out, run_ts)
+    return warehouse.csv_export(spark, {n: f.table(n) for n in EXPORTED}, out, resume)
 
 
 def deduplicate_admissions(spark, data_dir):
     return warehouse.deduplicate_admissions(_f(spark, data_dir).admissions)
 
 
-def deduplicate_feeds(spark, data_dir, run_ts=DEFAULT_RUN_TS, out_root: str | None = None):
+def deduplicate_feeds(spark, data_dir, out_root: str | None = None, resume: str | None = None):
     f = _f(spark, data_dir)
     out = out_root or fresh_dir(spark, "dedup")
-    return warehouse.deduplicate_feeds(spark, {n: f.table(n) for n in GROWING}, out, run_ts)
+    return warehouse.deduplicate_feeds(spark, {n: f.table(n) for n in GROWING}, out, resume)
 
 
 def late_arrivals(spark, data_dir):
@@ -479,11 +496,29 @@ def late_arrivals(spark, data_dir):
     return warehouse.late_arrivals({n: f.table(n) for n in warehouse.EVENT_TIME})
 
 
+# --- care plans and laboratory --------------------------------------------------
+
+def goal_achievement(spark, data_dir, as_of=DEFAULT_AS_OF):
+    return care.goal_achievement(_care_feed(spark, data_dir, "care_plan_goals", care.GOALS), as_of)
+
+
+def stay_open_goals(spark, data_dir, keys=None):
+    return care.stay_open_goals(_care_feed(spark, data_dir, "care_plan_goals", care.GOALS), keys)
+
+
+def stay_labs(spark, data_dir, keys=None):
+    return care.stay_labs(_care_feed(spark, data_dir, "lab_results", care.LAB_RESULTS), keys)
+
+
+def _care_feed(spark, data_dir, name: str, columns: str) -> DataFrame:
+    return spark.read.schema(columns).parquet(feed_path(data_dir, name))
+
+
 # --- patient master data ------------------------------------------------------
 
-def patient_scd2(spark, data_dir):
+def patient_scd2(spark, data_dir, out_root: str | None = None):
     f = _f(spark, data_dir)
-    return patients.patient_scd2(f.patients, f.patient_changes)
+    return _stored(spark, "patient_scd2", patients.patient_scd2(f.patients, f.patient_changes), out_root)
 
 
 def patient_identity_clusters(spark, data_dir):

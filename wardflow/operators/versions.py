@@ -19,15 +19,13 @@ def latest_per_key(df: DataFrame, key: str, order: str,
 
     Rows that tie on (key, order) must be identical copies, so which one is
     kept does not matter.  Only ``columns`` (default: all) are carried, which
-    keeps the shuffle narrow.
+    keeps the shuffle narrow; without text among them, rows are hashed and not sorted.
     """
     cols = [c for c in (columns if columns is not None else df.columns)
             if c not in (key, order)]
-    packed = F.struct(F.col(order), *[F.col(c) for c in cols])
     return (df.where(F.col(key).isNotNull())
             .groupBy(key)
-            .agg(F.max_by(packed, F.col(order)).alias("_v"))
-            .select(key, *[F.col(f"_v.{c}").alias(c) for c in [order, *cols]]))
+            .agg(F.max(order).alias(order), *[F.max_by(c, order).alias(c) for c in cols]))
 
 
 def one_per_key(df: DataFrame, key: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Care-plan goals and laboratory results.
 
-These views take goal and lab-result tables with the schemas below.  The
-raw feeds delivered with this library contain neither, so no job is
-registered for them; the operators run on any such table.
+A goal that moved on arrives again, whole, with a later update time: its latest
+version counts.  Statuses and flags are matched regardless of case and blanks.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.exprs import DEFAULT_AS_OF, conform, mean, midnight_days_before, ratio
 from wardflow.operators.ranking import restrict_to, top_n_per_key
+from wardflow.operators.versions import latest_per_key
 
 GOALS = (
     "goal_id bigint, patient_id bigint, admission_id bigint, goal_type string, "
@@ -30,9 +30,16 @@ GOAL_STATUSES = ("Achieved", "In Progress", "Not Started", "Discontinued")
 OPEN_GOAL_STATUSES = ("In Progress", "Not Started")
 
 
+def current_goals(goals: DataFrame) -> DataFrame:
+    """The latest version of each goal, with its status in the usual spelling."""
+    latest = goals.withColumn("_updated", F.coalesce("last_updated_datetime", "created_datetime",
+                                                     F.lit("1900-01-01").cast("timestamp_ntz")))
+    return latest_per_key(latest, "goal_id", "_updated").withColumn("status", F.initcap(F.trim("status")))
+
+
 def goal_achievement(goals: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Ninety-day goal outcomes per goal type: counts per status, achieved rate, mean progress."""
-    g = goals.dropDuplicates(["goal_id"]).where(
+    g = current_goals(goals).where(
         F.col("created_datetime") >= midnight_days_before(as_of, 90))
     counts = [F.count_if(F.col("status") == s).alias(s.lower().replace(" ", "_"))
               for s in GOAL_STATUSES]
@@ -48,7 +55,7 @@ def goal_achievement(goals: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def stay_open_goals(goals: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Goals of each stay still in progress or not started, newest first."""
-    g = restrict_to(goals.dropDuplicates(["goal_id"]), keys, "admission_id").where(
+    g = restrict_to(current_goals(goals), keys, "admission_id").where(
         F.col("status").isin(*OPEN_GOAL_STATUSES))
     out = g.orderBy(F.col("created_datetime").desc_nulls_last(), F.col("goal_id").desc())
     return conform(out, "admission_id bigint, goal_id bigint, goal_type string, "
@@ -58,6 +65,7 @@ def stay_open_goals(goals: DataFrame, keys: DataFrame | None = None) -> DataFram
 
 def lab_tier(flag) -> F.Column:
     """The stored abnormal flag in three tiers: critical, abnormal (High or Low), normal."""
+    flag = F.initcap(F.trim(flag))
     return (F.when(flag == "Critical", "critical")
             .when(flag.isin("High", "Low"), "abnormal")
             .otherwise("normal"))

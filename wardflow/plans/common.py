@@ -33,15 +33,6 @@ def once_by(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     return one_per_key(df.select(*cols).where(F.col(key).isNotNull()), key)
 
 
-def catalog(df: DataFrame) -> DataFrame:
-    """Mark a fixed reference catalog (wards, diagnoses, drugs, procedures) for broadcast.
-
-    These catalogs describe the hospital, not its activity: their size is
-    fixed (tens to hundreds of rows) and does not grow with the feeds.
-    """
-    return F.broadcast(df)
-
-
 def is_active(as_of) -> Column:
     """Stay still in hospital on ``as_of``: no discharge yet, or discharged that day or later."""
     return F.col("discharge_date").isNull() | (F.col("discharge_date") >= date_lit(as_of))

@@ -14,7 +14,7 @@ from wardflow.functions.exprs import (
     money_ratio,
 )
 from wardflow.operators.ranking import top_n
-from wardflow.plans.common import catalog, latest_days, once_by, stays
+from wardflow.plans.common import latest_days, once_by, stays
 
 
 def department_revenue(admissions: DataFrame, wards: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def department_revenue(admissions: DataFrame, wards: DataFrame) -> DataFrame:
                     "discharge_date", 120)
     per_ward = s.groupBy("ward_id").agg(F.sum(cents("total_charges")).alias("revenue"),
                                         F.count("*").alias("stays"))
-    out = (per_ward.join(catalog(wards.select("ward_id", "department")), "ward_id")
+    out = (per_ward.join(wards.select("ward_id", "department"), "ward_id")
            .groupBy("department")
            .agg(F.sum("revenue").alias("revenue"), F.sum("stays").alias("stays")))
     return conform(out, "department string, revenue decimal(22,2), stays bigint")
@@ -37,7 +37,7 @@ def department_yield(admissions: DataFrame, wards: DataFrame, as_of=DEFAULT_AS_O
         F.count("*").alias("stays"),
         F.sum(cents_long("total_charges")).alias("_cents"),
         F.sum("length_of_stay").alias("_days"))
-    per_dept = (per_ward.join(catalog(wards.select("ward_id", "department")), "ward_id")
+    per_dept = (per_ward.join(wards.select("ward_id", "department"), "ward_id")
                 .groupBy("department")
                 .agg(F.sum("stays").alias("stays"), F.sum("_cents").alias("_cents"),
                      F.sum("_days").alias("_days")))
@@ -61,7 +61,7 @@ def top_procedures(procedures: DataFrame, procedure_catalog: DataFrame, as_of=DE
         F.count("procedure_charges").alias("_charged"),
         F.sum("duration_minutes").alias("_minutes"),
         F.count("duration_minutes").alias("_timed"))
-    cat = catalog(procedure_catalog.select("procedure_id", "procedure_name", "procedure_type"))
+    cat = procedure_catalog.select("procedure_id", "procedure_name", "procedure_type")
     ranked = (per.join(cat, "procedure_id")
               .withColumn("total_charges", (F.col("_cents").cast("decimal(38,0)") / 100)
                           .cast("decimal(22,2)"))

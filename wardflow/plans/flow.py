@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.exprs import (
     DEFAULT_AS_OF, cents, conform, days_before, mean, months_before, one_row, ratio,
 )
-from wardflow.plans.common import catalog, latest_days, scalar_max, stays
+from wardflow.plans.common import latest_days, scalar_max, stays
 
 
 def latest_day_admissions(admissions: DataFrame) -> DataFrame:
@@ -35,8 +35,8 @@ def top_diagnoses(admissions: DataFrame, diagnoses: DataFrame, n: int = 10) -> D
     s = latest_days(stays(admissions, ["admission_date", "primary_diagnosis_id"]),
                     "admission_date", 180)
     per_dx = s.groupBy("primary_diagnosis_id").agg(F.count("*").alias("admissions"))
-    dx = catalog(diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
-                                  "diagnosis_name", "category"))
+    dx = diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
+                                  "diagnosis_name", "category")
     out = (per_dx.join(dx, "primary_diagnosis_id")
            .groupBy("diagnosis_name", "category").agg(F.sum("admissions").alias("admissions"))
            .orderBy(F.col("admissions").desc(), F.col("diagnosis_name").asc(),
@@ -148,7 +148,7 @@ def los_by_ward(admissions: DataFrame, wards: DataFrame) -> DataFrame:
         F.count("length_of_stay").alias("_los_n"),
         F.min("length_of_stay").alias("min_los"),
         F.max("length_of_stay").alias("max_los"))
-    out = (per_ward.join(catalog(wards.select("ward_id", "ward_name", "ward_type")), "ward_id")
+    out = (per_ward.join(wards.select("ward_id", "ward_name", "ward_type"), "ward_id")
            .groupBy("ward_name", "ward_type")
            .agg(F.sum("discharges").alias("discharges"),
                 mean(F.sum("_los_sum"), F.sum("_los_n")).alias("avg_los"),
@@ -168,7 +168,7 @@ def los_quantiles_by_ward(admissions: DataFrame, wards: DataFrame,
     """
     s = (stays(admissions, ["ward_id", "length_of_stay"])
          .where(F.col("length_of_stay").isNotNull() & (F.col("length_of_stay") >= 0))
-         .join(catalog(wards.select("ward_id")), "ward_id", "left_semi"))
+         .join(wards.select("ward_id"), "ward_id", "left_semi"))
     out = s.groupBy("ward_id").agg(
         F.count("*").alias("stays"),
         F.percentile_approx("length_of_stay", 0.5, accuracy).alias("p50_los"),

@@ -11,7 +11,6 @@ from wardflow.functions.exprs import (
 from wardflow.functions.rules import GOLD_ON_TIME_MINUTES, READMISSION_DAYS
 from wardflow.operators.sequence import latest_prior_date
 from wardflow.plans.clinical import crisis_flag, hypoxia_flag
-from wardflow.plans.common import catalog
 from wardflow.plans.prepare import date_dimension
 from wardflow.plans.silver import (
     SILVER_ACTIVITIES, SILVER_DOSES, SILVER_VITALS, minutes_between,
@@ -46,8 +45,8 @@ def gold_admissions(silver: DataFrame, run_ts=DEFAULT_RUN_TS,
     out = (with_prior
            .withColumn("readmission_days_since_discharge", gap)
            .withColumn("is_readmission", F.coalesce(gap <= READMISSION_DAYS, F.lit(False)))
-           .join(catalog(cal.select(F.col("date").alias("admission_date"),
-                                    F.col("date_id").alias("admission_date_id"))),
+           .join(cal.select(F.col("date").alias("admission_date"),
+                                    F.col("date_id").alias("admission_date_id")),
                  "admission_date", "left")
            .withColumn("created_at", ts_lit(run_ts)))
     return conform(out, GOLD_ADMISSIONS)
@@ -113,7 +112,7 @@ def daily_ward_metrics(gold_adm: DataFrame, gold_dose: DataFrame, wards: DataFra
                     .agg(F.count("*").alias("_doses"),
                          F.count_if(~F.coalesce(F.upper(F.col("status")) == "GIVEN",
                                                 F.lit(False))).alias("_errors")))
-    rows = (gold_adm.join(catalog(wards.select("ward_id", "bed_capacity")), "ward_id")
+    rows = (gold_adm.join(wards.select("ward_id", "bed_capacity"), "ward_id")
             .join(per_stay_day, ["admission_id", "admission_date"], "left"))
     out = (rows.groupBy(F.col("admission_date").alias("date"), "ward_id")
            .agg(F.count_distinct("patient_id").alias("total_patients"),

@@ -17,7 +17,7 @@ from wardflow.functions.exprs import (
     DEFAULT_AS_OF, cents, conform, is_given, midnight_days_before, money_ratio, cents_long,
     ratio,
 )
-from wardflow.plans.common import catalog, latest_days, once_by, stays
+from wardflow.plans.common import latest_days, once_by, stays
 
 ERROR_STATUSES = ("Missed", "Refused", "Held")
 
@@ -31,7 +31,7 @@ def _status_code() -> F.Column:
 
 def _stay_wards(admissions: DataFrame, wards: DataFrame, ward_cols=("ward_name",)) -> DataFrame:
     s = stays(admissions, ["ward_id"])
-    return s.join(catalog(wards.select("ward_id", *ward_cols)), "ward_id").select(
+    return s.join(wards.select("ward_id", *ward_cols), "ward_id").select(
         "admission_id", "ward_id", *ward_cols)
 
 
@@ -95,8 +95,8 @@ def top_medications(doses: DataFrame, medications: DataFrame, days: int = 90,
                          "scheduled_datetime", days)
     d = once_by(recent, "mar_id", ["medication_id"])
     per_drug = d.groupBy("medication_id").agg(F.count("*").alias("doses"))
-    meds = catalog(medications.select("medication_id", "drug_name", "drug_class",
-                                      cents("cost_per_unit").alias("_unit")))
+    meds = medications.select("medication_id", "drug_name", "drug_class",
+                                      cents("cost_per_unit").alias("_unit"))
     out = (per_drug.join(meds, "medication_id")
            .withColumn("total_cost", (F.col("_unit") * F.col("doses")).cast("decimal(18,2)"))
            .orderBy(F.col("doses").desc(), F.col("medication_id"))
@@ -125,8 +125,8 @@ def drug_class_cost(doses: DataFrame, medications: DataFrame, as_of=DEFAULT_AS_O
     d = once_by(doses.where((F.col("scheduled_datetime") >= midnight_days_before(as_of, 30))
                             & is_given()),
                 "mar_id", ["patient_id", "medication_id"])
-    meds = catalog(medications.select("medication_id", "drug_class",
-                                      cents_long("cost_per_unit").alias("_unit_cents")))
+    meds = medications.select("medication_id", "drug_class",
+                                      cents_long("cost_per_unit").alias("_unit_cents"))
     out = (d.join(meds, "medication_id")
            .groupBy("drug_class")
            .agg(F.count("*").alias("doses"),

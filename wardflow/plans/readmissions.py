@@ -15,7 +15,7 @@ from wardflow.functions.exprs import (
     money_ratio, months_before, ratio,
 )
 from wardflow.operators.sequence import episode_numbers, next_in_sequence
-from wardflow.plans.common import catalog, latest_days, patients_once, stays
+from wardflow.plans.common import latest_days, patients_once, stays
 
 
 def readmission_rate(admissions: DataFrame) -> DataFrame:
@@ -64,8 +64,8 @@ def readmission_pairs(admissions: DataFrame, patients: DataFrame, diagnoses: Dat
              .withColumn("days_between", gap)
              .drop("_bucket"))
     people = patients_once(patients, ["mrn", "first_name", "last_name"])
-    dx = catalog(diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
-                                  "diagnosis_name"))
+    dx = diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
+                                  "diagnosis_name")
     out = (pairs.join(people, "patient_id").join(dx, "primary_diagnosis_id")
            .withColumn("patient_name", full_name("first_name", "last_name"))
            .orderBy(F.col("return_admission_date").desc(), F.col("first_admission_id"),
@@ -83,8 +83,8 @@ def readmission_by_diagnosis(admissions: DataFrame, diagnoses: DataFrame,
                                        "is_readmission"]), "discharge_date", 180)
     per_dx = s.groupBy("primary_diagnosis_id").agg(
         F.count("*").alias("stays"), F.count_if(F.col("is_readmission")).alias("readmissions"))
-    dx = catalog(diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
-                                  "diagnosis_name", "category"))
+    dx = diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
+                                  "diagnosis_name", "category")
     out = (per_dx.join(dx, "primary_diagnosis_id")
            .groupBy("diagnosis_name", "category")
            .agg(F.sum("stays").alias("stays"), F.sum("readmissions").alias("readmissions"))
@@ -138,8 +138,8 @@ def frequent_patients(patients: DataFrame, admissions: DataFrame, diagnoses: Dat
                            "primary_diagnosis_id"]).where(
         F.col("admission_date") >= months_before(as_of, 12))
     people = patients_once(patients, ["mrn", "first_name", "last_name"])
-    dx = catalog(diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
-                                  "diagnosis_name"))
+    dx = diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
+                                  "diagnosis_name")
     names = F.array_sort(F.collect_set("diagnosis_name"))
     per = (s.join(people.select("patient_id"), "patient_id", "left_semi")
            .join(dx, "primary_diagnosis_id", "left")
@@ -190,8 +190,8 @@ def outcomes_by_age(patients: DataFrame, admissions: DataFrame,
 def diagnosis_pathways(admissions: DataFrame, diagnoses: DataFrame, as_of=DEFAULT_AS_OF,
                        min_count: int = 3, n: int = 20) -> DataFrame:
     """Most common consecutive diagnosis transitions between a patient's stays (24 months)."""
-    dx = catalog(diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
-                                  "diagnosis_name"))
+    dx = diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
+                                  "diagnosis_name")
     s = (stays(admissions, ["patient_id", "admission_date", "primary_diagnosis_id"])
          .where(F.col("patient_id").isNotNull()
                 & (F.col("admission_date") >= months_before(as_of, 24)))

@@ -14,7 +14,7 @@ from wardflow.functions.exprs import (
     DEFAULT_AS_OF, conform, date_lit, full_name, mean, midnight_days_before,
 )
 from wardflow.operators.ranking import restrict_to, top_n, top_n_per_key
-from wardflow.plans.common import catalog, once_by, patients_once, stays
+from wardflow.plans.common import once_by, patients_once, stays
 from wardflow.plans.prepare import bed_inventory
 
 
@@ -27,13 +27,13 @@ def _stay_card(admissions, wards, diagnoses, staff, cols) -> DataFrame:
     """Stays joined to ward, diagnosis, attending doctor (inner) and bed (left)."""
     s = stays(admissions, ["patient_id", "ward_id", "bed_id", "primary_diagnosis_id",
                            "attending_doctor_id", "admission_date", "discharge_date", *cols])
-    dx = catalog(diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
-                                  "diagnosis_name", "severity_level"))
+    dx = diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
+                                  "diagnosis_name", "severity_level")
     doctors = once_by(staff, "staff_id", ["first_name", "last_name"]).select(
         F.col("staff_id").alias("attending_doctor_id"),
         full_name("first_name", "last_name").alias("doctor_name"))
-    beds = catalog(bed_inventory(wards).select("bed_id", "bed_number"))
-    return (s.join(catalog(wards.select("ward_id", "ward_name")), "ward_id")
+    beds = bed_inventory(wards).select("bed_id", "bed_number")
+    return (s.join(wards.select("ward_id", "ward_name"), "ward_id")
             .join(dx, "primary_diagnosis_id")
             .join(doctors, "attending_doctor_id")
             .join(beds, "bed_id", "left"))
@@ -101,7 +101,7 @@ def stay_medications(doses: DataFrame, medications: DataFrame, staff: DataFrame,
                                    "scheduled_datetime", "administered_datetime", "dosage",
                                    "route", "status", "reason_if_not_given"])
     d = restrict_to(d, keys, "admission_id")
-    meds = catalog(medications.select("medication_id", "drug_name", "dosage_form"))
+    meds = medications.select("medication_id", "drug_name", "dosage_form")
     out = (d.join(meds, "medication_id")
            .join(_staff_names(staff, "administered_by_staff_id", "given_by"),
                  "administered_by_staff_id", "left")
@@ -162,7 +162,7 @@ def stay_procedures(procedures: DataFrame, procedure_catalog: DataFrame, staff:
                 ["admission_id", "procedure_id", "performed_by_staff_id", "scheduled_datetime",
                  "actual_datetime", "duration_minutes", "outcome", "notes"])
     p = restrict_to(p, keys, "admission_id")
-    cat = catalog(procedure_catalog.select("procedure_id", "procedure_name", "procedure_type"))
+    cat = procedure_catalog.select("procedure_id", "procedure_name", "procedure_type")
     out = (p.join(cat, "procedure_id")
            .join(_staff_names(staff, "performed_by_staff_id", "performed_by"),
                  "performed_by_staff_id", "left")
@@ -183,9 +183,9 @@ def patient_history(admissions: DataFrame, wards: DataFrame, diagnoses: DataFram
                            "discharge_disposition"]).where(
         F.col("patient_id").isNotNull() & (F.col("discharge_date") < date_lit(as_of)))
     s = restrict_to(s, keys, "patient_id")
-    dx = catalog(diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
-                                  "diagnosis_name"))
-    joined = (s.join(catalog(wards.select("ward_id", "ward_name")), "ward_id")
+    dx = diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
+                                  "diagnosis_name")
+    joined = (s.join(wards.select("ward_id", "ward_name"), "ward_id")
               .join(dx, "primary_diagnosis_id"))
     out = top_n_per_key(joined, "patient_id", [F.col("admission_date").desc_nulls_last(),
                                                F.col("admission_id").desc()], n)

@@ -25,7 +25,7 @@ from wardflow.functions.rules import READMISSION_DAYS
 from wardflow.operators.sequence import (
     count_in_prior_days, earliest_next_date, latest_prior_date,
 )
-from wardflow.plans.common import catalog, patients_once, stays
+from wardflow.plans.common import patients_once, stays
 from wardflow.sources.store import work_root
 
 CATEGORICAL = ("admission_type", "ward_type", "category", "severity_level",
@@ -48,9 +48,9 @@ def stay_features(admissions: DataFrame, patients: DataFrame, wards: DataFrame,
     since = F.datediff(F.col("admission_date"), F.col("_prior_discharge"))
     gap = F.datediff(F.col("_next_admission"), F.col("discharge_date"))
     people = patients_once(patients, ["date_of_birth", "gender"])
-    dx = catalog(diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
-                                  "category", "severity_level"))
-    wt = catalog(wards.select("ward_id", "ward_type"))
+    dx = diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
+                                  "category", "severity_level")
+    wt = wards.select("ward_id", "ward_type")
     return (s.where(F.col("discharge_date").isNotNull())
             .join(people, "patient_id", "left").join(dx, "primary_diagnosis_id", "left")
             .join(wt, "ward_id", "left")
@@ -66,8 +66,7 @@ def stay_features(admissions: DataFrame, patients: DataFrame, wards: DataFrame,
             .withColumn("prior_stays_365d", F.col("prior_stays_365d").cast("double"))
             .withColumn("prior_stays_all", F.col("prior_stays_all").cast("double"))
             .withColumn("had_prior", F.col("_prior_discharge").isNotNull().cast("double"))
-            .withColumn("days_since_prior", F.log1p(F.least(F.coalesce(since, F.lit(3650)),
-                                                            F.lit(3650)).cast("double"))))
+            .withColumn("days_since_prior", F.log1p(F.coalesce(since, F.lit(3650)).cast("double"))))
 
 
 def _pipeline() -> Pipeline:

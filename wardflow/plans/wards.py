@@ -16,7 +16,7 @@ from wardflow.functions.exprs import (
     midnight_days_before, nz, one_row, ratio,
 )
 from wardflow.operators.sequence import next_in_sequence
-from wardflow.plans.common import catalog, is_active, patients_once, stays
+from wardflow.plans.common import is_active, patients_once, stays
 from wardflow.plans.prepare import bed_inventory
 
 
@@ -127,9 +127,9 @@ def discharge_forecast(admissions: DataFrame, patients: DataFrame, wards: DataFr
         F.col("discharge_date").between(F.lit(t), F.lit(t + _dt.timedelta(days=2))))
     people = patients_once(patients, ["mrn", "first_name", "last_name"])
     out = (due.join(people, "patient_id")
-           .join(catalog(wards.select("ward_id", "ward_name")), "ward_id")
-           .join(catalog(diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
-                                          "diagnosis_name")), "primary_diagnosis_id")
+           .join(wards.select("ward_id", "ward_name"), "ward_id")
+           .join(diagnoses.select(F.col("diagnosis_id").alias("primary_diagnosis_id"),
+                                          "diagnosis_name"), "primary_diagnosis_id")
            .withColumn("patient_name", full_name("first_name", "last_name")))
     return conform(out, "admission_id bigint, mrn string, patient_name string, ward_name string, "
                         "admission_date date, discharge_date date, length_of_stay int, "
@@ -162,7 +162,7 @@ def nurse_workload(staff: DataFrame, activities: DataFrame, doses: DataFrame,
     out = (nurses.join(assessed, "staff_id", "left")
            .join(given, "staff_id", "left")
            .join(read, "staff_id", "left")
-           .join(catalog(wards.select("department", "ward_name")), "department", "left"))
+           .join(wards.select("department", "ward_name"), "department", "left"))
     for c in ("assessments", "assessment_days", "doses", "readings"):
         out = out.withColumn(c, nz(c))
     return conform(out, "staff_id bigint, role string, department string, ward_name string, "
@@ -191,7 +191,7 @@ def staff_patient_ratio(staff: DataFrame, admissions: DataFrame, wards: DataFram
                     .agg(F.count("*").alias("active_staff")))
     active_patients = (stays(admissions, ["patient_id", "ward_id", "discharge_date"])
                        .where(is_active(as_of))
-                       .join(catalog(wards.select("ward_id", "department")), "ward_id")
+                       .join(wards.select("ward_id", "department"), "ward_id")
                        .groupBy("department")
                        .agg(F.count_distinct("patient_id").alias("active_patients")))
     out = (depts.join(active_staff, "department", "left")
@@ -218,7 +218,7 @@ def daily_ward_census(admissions: DataFrame, wards: DataFrame,
          .where(F.col("admission_date").isNotNull()
                 & (F.col("discharge_date").isNull()
                    | (F.col("discharge_date") >= F.col("admission_date"))))
-         .join(catalog(wards.select("ward_id")), "ward_id", "left_semi"))
+         .join(wards.select("ward_id"), "ward_id", "left_semi"))
     lo = F.lit(first)
 
     def _events(day_col: str, sign: int, count_name: str) -> DataFrame:
@@ -287,7 +287,7 @@ def bed_turnaround(admissions: DataFrame, wards: DataFrame, accuracy: int = 1000
     hours (1 decimal).  Neighbours are found per (bed, day), so a bed with a
     very long history does not make one task large.
     """
-    beds = catalog(bed_inventory(wards).select("bed_id", "ward_id"))
+    beds = bed_inventory(wards).select("bed_id", "ward_id")
     s = (stays(admissions, ["bed_id", "admission_datetime", "discharge_datetime"])
          .where(F.col("bed_id").isNotNull() & F.col("admission_datetime").isNotNull())
          .join(beds, "bed_id")
@@ -300,7 +300,7 @@ def bed_turnaround(admissions: DataFrame, wards: DataFrame, accuracy: int = 1000
                        & F.col("next_admission_datetime").isNotNull())
              .withColumn("_gap", gap_min)
              .withColumn("month", F.trunc(F.to_date("discharge_datetime"), "month")))
-    ok = F.col("_gap") >= 0
+    ok = F.col("next_admission_datetime") >= F.col("discharge_datetime")
     out = (pairs.groupBy("ward_id", "month")
            .agg(F.count_distinct("bed_id").alias("beds_used"),
                 F.count_if(ok).alias("turnovers"),

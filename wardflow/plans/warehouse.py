@@ -1,8 +1,8 @@
 """Loading, refreshing and exporting the warehouse tables.
 
 All writes go through :class:`~wardflow.sources.store.TableStore`: a full
-replacement is a new snapshot published after it is complete, and a rerun
-for the same run timestamp resumes where it stopped.  Each layer is read
+replacement is a new snapshot published after it is complete.  A run given the
+``resume`` token of a stopped one skips the tables that one published.  Each layer is read
 back from its published snapshot before the next layer is built, which
 also cuts the lineage between layers.
 """
@@ -14,10 +14,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardflow.functions.exprs import (
-    DEFAULT_AS_OF, DEFAULT_RUN_TS, as_timestamp, conform, ts_lit,
+    DEFAULT_AS_OF, DEFAULT_RUN_TS, conform, ts_lit,
 )
 from wardflow.operators.versions import latest_per_key
 from wardflow.plans import gold, quality, silver
@@ -38,10 +38,6 @@ def in_parallel(tasks: dict[str, Callable[[], object]], workers: int = 4) -> dic
         return {name: f.result() for name, f in futures.items()}
 
 
-def run_id(run_ts) -> str:
-    return as_timestamp(run_ts).strftime("%Y%m%dT%H%M%S")
-
-
 def _report(spark: SparkSession, rows: list[tuple], spec: str) -> DataFrame:
     return conform(spark.createDataFrame(rows, StructType.fromDDL(spec)), spec)
 
@@ -49,7 +45,8 @@ def _report(spark: SparkSession, rows: list[tuple], spec: str) -> DataFrame:
 # --- bronze -------------------------------------------------------------------
 
 def bronze_ingest(spark: SparkSession, source_dir: str, out_root: str,
-                  run_ts=DEFAULT_RUN_TS, feeds: Iterable[str] = FEEDS) -> DataFrame:
+                  run_ts=DEFAULT_RUN_TS, feeds: Iterable[str] = FEEDS,
+                  resume: str | None = None) -> DataFrame:
     """Load every raw feed with its declared schema into a bronze table.
 
     Rows pass unchanged, repeats included, with ``load_timestamp`` and the
@@ -58,7 +55,6 @@ def bronze_ingest(spark: SparkSession, source_dir: str, out_root: str,
     """
     store = TableStore(spark, out_root)
     fs = _Fs(spark)
-    rid = run_id(run_ts)
     sources = {}
     for name in feeds:
         path = feed_path(source_dir, name)
@@ -73,8 +69,7 @@ def bronze_ingest(spark: SparkSession, source_dir: str, out_root: str,
             raise ValueError(f"source feed {name!r} at {path} is empty")
         bronze = raw.select("*", ts_lit(run_ts).alias("load_timestamp"),
                             F.col("_metadata.file_path").alias("source_file"))
-        store.write(f"bronze_{name}", bronze, rid)
-        return (name, rows_read, store.read(f"bronze_{name}").count())
+        return (name, rows_read, store.stored(f"bronze_{name}", bronze, resume).count())
 
     done = in_parallel({name: (lambda n=name: load(n)) for name in sources})
     report = [done[name] for name in sources]
@@ -85,7 +80,8 @@ def ingest_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every headed ``*.csv`` file of a folder as a temporary view named after the file.
 
     Files named after a feed are read with its declared schema (columns
-    matched by header name); other files get inferred types.  An existing
+    matched by header name, in any order); columns it lacks are kept as text.
+    Other files get inferred types.  An existing
     view of the same name is replaced.  A missing folder or one without CSV
     files is an error.  Returns rows per table.
     """
@@ -103,11 +99,13 @@ def ingest_csv(spark: SparkSession, source_dir: str) -> DataFrame:
             declared = schema(table)
             header = spark.read.options(header="true").csv(
                 f"{source_dir.rstrip('/')}/{file_name}").columns
-            reader = reader.schema(StructType([declared[c] for c in header if c in
-                                               declared.fieldNames()]))
+            # Spark applies a CSV schema by position, so it must name every column of the file
+            reader = reader.schema(StructType([declared[c] if c in declared.fieldNames() else
+                                               StructField(c, StringType()) for c in header]))
             df = reader.csv(f"{source_dir.rstrip('/')}/{file_name}")
             df = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c)
-                             for c, t in ((f.name, f.dataType) for f in declared.fields)])
+                             for c, t in ((f.name, f.dataType) for f in declared.fields)],
+                           *[F.col(f"`{c}`") for c in header if c not in declared.fieldNames()])
         else:
             df = reader.option("inferSchema", "true").csv(f"{source_dir.rstrip('/')}/{file_name}")
         df.createOrReplaceTempView(table)
@@ -126,7 +124,8 @@ REFRESH_ORDER = (
 
 
 def warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame], out_root: str,
-                      as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+                      as_of=DEFAULT_AS_OF, run_ts=DEFAULT_RUN_TS,
+                      resume: str | None = None) -> DataFrame:
     """Nightly rebuild: silver, gold, the two aggregates, then the quality checks.
 
     The layers are built in that order; the tables of one layer are built
@@ -136,12 +135,10 @@ def warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame], out_root:
     activities, patients and wards.  Returns rows written per table.
     """
     store = TableStore(spark, out_root)
-    rid = run_id(run_ts)
     counts = {}
 
     def build(name: str, df: DataFrame) -> DataFrame:
-        store.write(name, df, rid)
-        written = store.read(name)
+        written = store.stored(name, df, resume)
         counts[name] = written.count()
         return written
 
@@ -196,7 +193,7 @@ _EMPTY_SENTINEL = "\u0000"
 
 
 def csv_export(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
-               run_ts=DEFAULT_RUN_TS) -> DataFrame:
+               resume: str | None = None) -> DataFrame:
     """Write each table as a headed CSV folder; report rows written per table.
 
     Text with commas, quotes or line breaks is quoted and quotes doubled,
@@ -204,20 +201,19 @@ def csv_export(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
     back with :func:`read_csv_export` gives the same rows.
     """
     store = TableStore(spark, out_root)
-    rid = run_id(run_ts)
 
     def export(name: str, df: DataFrame) -> tuple:
-        store.write(name, df, rid, fmt="csv", **CSV_OPTIONS)
-        return (name, read_csv_export(spark, out_root, name, df.schema).count())
+        path = store.write(name, df, resume, fmt="csv", **CSV_OPTIONS)
+        return (name, read_csv_export(spark, out_root, name, df.schema, path).count())
 
     done = in_parallel({n: (lambda n=n, df=df: export(n, df)) for n, df in tables.items()})
     return _report(spark, [done[n] for n in tables], "table_name string, row_count bigint")
 
 
 def read_csv_export(spark: SparkSession, out_root: str, name: str,
-                    table_schema: StructType) -> DataFrame:
-    """Read back one exported table with its schema."""
-    raw = TableStore(spark, out_root).read(name, fmt="csv", schema=table_schema,
+                    table_schema: StructType, path: str | None = None) -> DataFrame:
+    """Read back one exported table with its schema, the newest or the one in ``path``."""
+    raw = TableStore(spark, out_root).read(name, fmt="csv", schema=table_schema, path=path,
                                            emptyValue=_EMPTY_SENTINEL, **CSV_OPTIONS)
     cols = []
     for field in table_schema.fields:
@@ -237,19 +233,17 @@ def deduplicate_admissions(admissions: DataFrame) -> DataFrame:
 
 
 def deduplicate_feeds(spark: SparkSession, feeds: dict[str, DataFrame], out_root: str,
-                      run_ts=DEFAULT_RUN_TS) -> DataFrame:
+                      resume: str | None = None) -> DataFrame:
     """Remove exact re-sent copies (rows equal in every column) from every growing feed.
 
     Writes one de-duplicated table per feed and reports rows lost.  Rows that
     share an id but differ anywhere (corrected versions) all stay.
     """
     store = TableStore(spark, out_root)
-    rid = run_id(run_ts)
 
     def dedup(name: str, df: DataFrame) -> tuple:
-        store.write(name, df.distinct(), rid)
         rows_in = df.count()
-        rows_out = store.read(name).count()
+        rows_out = store.stored(name, df.distinct(), resume).count()
         return (name, rows_in, rows_out, rows_in - rows_out)
 
     done = in_parallel({n: (lambda n=n, df=df: dedup(n, df)) for n, df in feeds.items()})

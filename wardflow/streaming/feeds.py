@@ -60,19 +60,16 @@ def read_upserted(store: TableStore, table: str, keys: Sequence[str]) -> DataFra
 
     Reads the compacted base (if any) and the parts appended after it.
     """
-    frames, covered = [], -1
+    paths, covered = [], -1
     try:
         covered = int(store.current_run(f"{table}/base"))
-        frames.append(store.read(f"{table}/base"))
+        paths.append(store.current_path(f"{table}/base"))
     except FileNotFoundError:
         pass
-    for path in _part_paths(store, table, after=covered):
-        frames.append(store.spark.read.parquet(path))
-    if not frames:
+    paths += _part_paths(store, table, after=covered)
+    if not paths:
         return None
-    log = frames[0]
-    for f in frames[1:]:
-        log = log.unionByName(f)
+    log = store.spark.read.schema(store.spark.read.parquet(paths[0]).schema).parquet(*paths)
     cols = [c for c in log.columns if c not in (*keys, "_batch")]
     return (log.groupBy(*keys)
             .agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("_v"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.exprs import conform, is_given, nz, ratio
 from wardflow.functions.rules import plausible
 from wardflow.plans.clinical import crisis_flag, hypoxia_flag
-from wardflow.plans.common import catalog, patients_once, stays
+from wardflow.plans.common import patients_once, stays
 from wardflow.plans.patients import TRACKED
 from wardflow.sources.store import TableStore
 from wardflow.streaming.feeds import (
@@ -119,39 +119,35 @@ def dose_stream_ward_adherence(spark: SparkSession, source: str, admissions: Dat
     """Adherence per ward and day, updated as dose records arrive.
 
     Records written more than ``late_days`` after their scheduled time are
-    dropped.  Re-sent copies are identical (same ``created_at``), so they
-    are removed with de-duplication state that the watermark on
-    ``created_at`` expires.  The ward comes from a stream-static join with
-    the latest version of each stay.
+    dropped.  The stream logs ward, day and outcome of each dose and keeps no
+    state, so files may arrive in any order; re-sent copies are identical and
+    counted once when the log is read.  The ward comes from a stream-static
+    join with the latest version of each stay.
     """
     store = TableStore(spark, out_root)
     doses = read_feed_stream(spark, source, "doses", max_files_per_trigger)
     on_time = (doses.where(F.col("scheduled_datetime").isNotNull())
                .where(F.col("created_at")
                       <= F.timestamp_add("DAY", F.lit(late_days), F.col("scheduled_datetime"))))
-    # watermarks need a zoned timestamp; the cast keeps the order of write times
-    once = (on_time.withColumn("_arrived", F.col("created_at").cast("timestamp"))
-            .withWatermark("_arrived", f"{late_days} days")
-            .dropDuplicates(["mar_id", "_arrived"]))
     stay_ward = _materialise(store, "stay_wards", stays(admissions, ["ward_id"])
-                             .join(catalog(wards.select("ward_id")), "ward_id")
+                             .join(wards.select("ward_id"), "ward_id")
                              .select("admission_id", "ward_id"))
-    per_day = (once.join(stay_ward, "admission_id")
-               .groupBy("ward_id", F.to_date("scheduled_datetime").alias("day"))
-               .agg(F.count("*").alias("scheduled"), F.count_if(is_given()).alias("given")))
-    run_to_end(per_day.writeStream.outputMode("update")
-               .foreachBatch(upsert_sink(store, "ward_day")),
-               f"{out_root}/_checkpoints/ward_day")
+    logged = on_time.join(stay_ward, "admission_id").select(
+        "mar_id", "ward_id", F.to_date("scheduled_datetime").alias("day"), is_given().alias("given"))
+    run_to_end(logged.writeStream.outputMode("append")
+               .foreachBatch(append_sink(store, "ward_doses")),
+               f"{out_root}/_checkpoints/ward_doses")
     spec = "ward_id bigint, day date, scheduled bigint, given bigint, adherence_rate double"
-    held = read_upserted(store, "ward_day", ["ward_id", "day"])
+    held = read_appended(store, "ward_doses")
     if held is None:
         return conform(spark.createDataFrame([], spec), spec)
-    return conform(held.withColumn("adherence_rate", ratio("given", "scheduled")),
+    per_day = (held.dropDuplicates(["mar_id"]).groupBy("ward_id", "day")
+               .agg(F.count("*").alias("scheduled"), F.count_if("given").alias("given")))
+    return conform(per_day.withColumn("adherence_rate", ratio("given", "scheduled")),
                    spec)
 
 
 def vitals_stream_alerts(spark: SparkSession, source: str, out_root: str,
-                         resend_window: str = "7 days",
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """One alert per reading with a hypertensive crisis or hypoxia, re-sends suppressed."""
     store = TableStore(spark, out_root)
@@ -162,10 +158,7 @@ def vitals_stream_alerts(spark: SparkSession, source: str, out_root: str,
     alerts = (vit.where(F.col("recorded_datetime").isNotNull())
               .select("vital_id", "admission_id", "patient_id", "recorded_datetime",
                       "created_at", crisis.alias("crisis"), hypoxia.alias("hypoxia"))
-              .where(F.col("crisis") | F.col("hypoxia"))
-              .withColumn("_arrived", F.col("created_at").cast("timestamp"))
-              .withWatermark("_arrived", resend_window)
-              .dropDuplicates(["vital_id", "_arrived"]))
+              .where(F.col("crisis") | F.col("hypoxia")))
     run_to_end(alerts.writeStream.outputMode("append")
                .foreachBatch(append_sink(store, "alerts")),
                f"{out_root}/_checkpoints/alerts")
@@ -174,6 +167,6 @@ def vitals_stream_alerts(spark: SparkSession, source: str, out_root: str,
     held = read_appended(store, "alerts")
     if held is None:
         return conform(spark.createDataFrame([], spec), spec)
-    # a copy re-sent after the de-duplication window closed is dropped here
+    # re-sent copies are logged and dropped here, so files may arrive in any order
     return conform(held.dropDuplicates(["vital_id"]), spec)
 
