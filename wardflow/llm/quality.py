@@ -56,19 +56,25 @@ def calibrate(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return w[0] / scale, w[1]
 
 
-def train(labelled: DataFrame, per_label: int = 4000, seed: int = 17) -> CompressionClassifier:
-    """Fits dictionaries and calibration on ``per_label`` rows of each ``quality`` at most, drawn by a hash.
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 4000, seed: int = 17) -> CompressionClassifier:
+    """Fits dictionaries and calibration on ``per_label`` texts of each ``quality`` at most, drawn by a hash.
+
+    Only ids and hashes of ``docs`` are joined with ``labels``; the sample is then small
+    enough to be sent to the texts.
 
     Even places fill the dictionaries with passages, odd ones calibrate, so no text is
     judged by a dictionary that holds it.  Without labels every score is 0.5.
     """
     draw = F.xxhash64(F.lit(seed), "text")
     start = F.pmod(draw, F.greatest(F.length("text") - PIECE + 1, F.lit(1))).cast("int") + 1
-    sample = (labelled.where("quality IS NOT NULL AND text <> ''").select("quality", draw.alias("draw"), F.substring(
-        F.col("text"), start, F.lit(PIECE)).alias("text")).distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("quality").orderBy("draw", "text")))
-        .where(F.col("place") <= per_label).orderBy("quality", "place").toPandas())
-    shares = dict(labelled.where("quality IS NOT NULL").groupBy("quality").count().collect())
+    texts = docs.where("text <> ''").select("doc_id", draw.alias("draw"), F.substring(F.col("text"), start, F.lit(PIECE)).alias("text"))
+    labelled = texts.select("doc_id", "draw").join(labels.where("quality IN (0, 1)").select("doc_id", "quality"), "doc_id")
+    counts = labelled.groupBy("quality", "draw").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    shares = dict(counts.groupBy("quality").agg(F.sum("n")).collect())
+    drawn = counts.withColumn("place", F.row_number().over(Window.partitionBy("quality").orderBy("draw"))).where(
+        F.col("place") <= per_label).drop("n")
+    sample = (texts.join(F.broadcast(drawn), ["doc_id", "draw"]).dropDuplicates(["quality", "place"])
+              .orderBy("quality", "place").toPandas())
     held = []
     for label in (1, 0):
         texts = [t.encode("utf-8", "replace") for t in sample["text"][(sample["quality"] == label) & (sample["place"] % 2 == 0)]]

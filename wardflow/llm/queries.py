@@ -52,7 +52,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a document is good, by a compression classifier that never saw fold 0."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = quality.train(docs.where(crc_remainder("doc_id", 5) != 0).join(labels, "doc_id"))
+    model = quality.train(docs.where(crc_remainder("doc_id", 5) != 0), labels)
     return docs.select("doc_id", (crc_remainder("doc_id", 5) == 0).alias("held_out"),
                        quality.quality_score(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))
