@@ -8,13 +8,13 @@ from decimal import Decimal
 
 import duckdb
 
-from wardflow.sources.schemas import FEEDS
+from wardflow.sources.schemas import CARE, FEEDS
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with one view per raw feed."""
     con = duckdb.connect()
-    for name in FEEDS:
+    for name in FEEDS + CARE:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 

@@ -12,6 +12,7 @@ from wardflow import jobs
 from wardflow.plans import care
 from wardflow.plans.common import stays
 from wardflow.sources.feeds import Feeds
+from wardflow.sources.schemas import DDL
 
 
 def test_distinct_patients_within_three_percent(spark, sf001):
@@ -74,7 +75,7 @@ GOALS = [
 
 
 def test_goal_views(spark):
-    goals = spark.createDataFrame(GOALS, care.GOALS)
+    goals = spark.createDataFrame(GOALS, DDL["care_plan_goals"])
     summary = {r.goal_type: r for r in care.goal_achievement(goals, "2025-12-31").collect()}
     assert (summary["Mobility"].total_goals, summary["Mobility"].achieved,
             summary["Mobility"].achieved_rate, summary["Mobility"].avg_progress) == (2, 1, 50.0, 70.0)
@@ -88,7 +89,7 @@ def test_goal_views(spark):
 def test_lab_view_keeps_latest_and_tiers(spark):
     rows = [(i, 1, 10, "Blood", "Test", 1, ts(f"2025-12-01 0{i % 10}:00:00"), None, "1", "u", "r",
              flag, "Lab") for i, flag in enumerate(["Critical", "High", "Low", "Normal", None])]
-    labs = spark.createDataFrame(rows, care.LAB_RESULTS)
+    labs = spark.createDataFrame(rows, DDL["lab_results"])
     out = care.stay_labs(labs, n=3).collect()
     assert [(r.rank, r.lab_id, r.tier) for r in out] == [
         (1, 4, "normal"), (2, 3, "normal"), (3, 2, "abnormal")]

@@ -196,16 +196,16 @@ def test_ingest_csv_folder(spark, sf0001, tmp_path):
     wards_pd[list(reversed(wards_pd.columns))].to_csv(folder / "wards.csv", index=False)
     f.staff.toPandas().to_csv(folder / "staff.csv", index=False)
     (folder / "notes.csv").write_text("a,b\n1,x\n2,y\n")
-    report = {r.table_name: r.rows for r in warehouse.ingest_csv(spark, str(folder)).collect()}
+    report = {r.table_name: r.row_count for r in warehouse.ingest_csv(spark, str(folder), str(tmp_path / "out")).collect()}
     assert report == {"wards": 14, "staff": f.staff.count(), "notes": 2}
     assert rows_of(spark.table("wards").collect()) == rows_of(f.wards.collect())
     assert spark.table("notes").schema["a"].dataType.typeName() == "integer"
     with pytest.raises(FileNotFoundError):
-        warehouse.ingest_csv(spark, str(tmp_path / "missing"))
+        warehouse.ingest_csv(spark, str(tmp_path / "missing"), str(tmp_path / "out"))
     empty = tmp_path / "empty"
     empty.mkdir()
     with pytest.raises(ValueError):
-        warehouse.ingest_csv(spark, str(empty))
+        warehouse.ingest_csv(spark, str(empty), str(tmp_path / "out"))
 
 
 def test_restarted_dose_stream_sees_new_stays(spark, tmp_path):
@@ -297,7 +297,7 @@ def test_ingest_csv_keeps_columns_by_name(spark, tmp_path):
     folder = tmp_path / "csv"
     folder.mkdir()
     (folder / "wards.csv").write_text("ward_id,extra,ward_name,bed_capacity\n7,surplus,North,12\n")
-    warehouse.ingest_csv(spark, str(folder))
+    warehouse.ingest_csv(spark, str(folder), str(tmp_path / "out"))
     row = spark.table("wards").first()
     assert (row.ward_id, row.ward_name, row.bed_capacity, row.extra, row.department) == (7, "North", 12, "surplus", None)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.functions.exprs import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from wardflow.plans import (
     alerts, care, clinical, finance, flow, gold, medication, patients, prepare, quality,
-    readmissions, records, risk, silver, warehouse, wards,
+    readmissions, records, risk, safety, silver, warehouse, wards,
 )
 from wardflow.sources.feeds import Feeds, feed_path
 from wardflow.sources.schemas import GROWING
@@ -81,6 +81,11 @@ def bed_turnaround(spark, data_dir) -> DataFrame:
     return wards.bed_turnaround(f.admissions, f.wards)
 
 
+def census_forecast(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    f = _f(spark, data_dir)
+    return wards.census_forecast(f.admissions, f.wards, as_of)
+
+
 def monthly_outcomes(spark, data_dir, start="2021-01-01", as_of=DEFAULT_AS_OF) -> DataFrame:
     f = _f(spark, data_dir)
     return wards.monthly_outcomes(f.admissions, f.wards, start, as_of)
@@ -499,19 +504,30 @@ def late_arrivals(spark, data_dir):
 # --- care plans and laboratory --------------------------------------------------
 
 def goal_achievement(spark, data_dir, as_of=DEFAULT_AS_OF):
-    return care.goal_achievement(_care_feed(spark, data_dir, "care_plan_goals", care.GOALS), as_of)
+    return care.goal_achievement(_f(spark, data_dir).care_plan_goals, as_of)
 
 
 def stay_open_goals(spark, data_dir, keys=None):
-    return care.stay_open_goals(_care_feed(spark, data_dir, "care_plan_goals", care.GOALS), keys)
+    return care.stay_open_goals(_f(spark, data_dir).care_plan_goals, keys)
 
 
 def stay_labs(spark, data_dir, keys=None):
-    return care.stay_labs(_care_feed(spark, data_dir, "lab_results", care.LAB_RESULTS), keys)
+    return care.stay_labs(_f(spark, data_dir).lab_results, keys)
+
+
+def clean_labs(spark, data_dir, out_root: str | None = None):
+    return _stored(spark, "clean_labs", care.clean_labs(_f(spark, data_dir).lab_results), out_root)
 
 
-def _care_feed(spark, data_dir, name: str, columns: str) -> DataFrame:
-    return spark.read.schema(columns).parquet(feed_path(data_dir, name))
+# --- patient safety -------------------------------------------------------------
+
+def early_warning_scores(spark, data_dir):
+    return safety.early_warning_scores(_f(spark, data_dir).vitals)
+
+
+def duplicate_therapy(spark, data_dir):
+    f = _f(spark, data_dir)
+    return safety.duplicate_therapy(f.doses, f.medications)
 
 
 # --- patient master data ------------------------------------------------------

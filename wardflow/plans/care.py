@@ -6,24 +6,13 @@ version counts.  Statuses and flags are matched regardless of case and blanks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.exprs import DEFAULT_AS_OF, conform, mean, midnight_days_before, ratio
 from wardflow.operators.ranking import restrict_to, top_n_per_key
 from wardflow.operators.versions import latest_per_key
-
-GOALS = (
-    "goal_id bigint, patient_id bigint, admission_id bigint, goal_type string, "
-    "goal_description string, target_date date, status string, progress_pct int, "
-    "created_by_staff_id bigint, created_datetime timestamp_ntz, "
-    "last_updated_datetime timestamp_ntz")
-
-LAB_RESULTS = (
-    "lab_id bigint, patient_id bigint, admission_id bigint, test_type string, "
-    "test_name string, ordered_by_staff_id bigint, collected_datetime timestamp_ntz, "
-    "resulted_datetime timestamp_ntz, test_value string, unit_of_measure string, "
-    "reference_range string, abnormal_flag string, lab_department string")
+from wardflow.plans.common import once_by
 
 # Goal statuses, as the care plan records them.
 GOAL_STATUSES = ("Achieved", "In Progress", "Not Started", "Discontinued")
@@ -63,7 +52,7 @@ def stay_open_goals(goals: DataFrame, keys: DataFrame | None = None) -> DataFram
                         "progress_pct int, created_datetime timestamp_ntz")
 
 
-def lab_tier(flag) -> F.Column:
+def lab_tier(flag) -> Column:
     """The stored abnormal flag in three tiers: critical, abnormal (High or Low), normal."""
     flag = F.initcap(F.trim(flag))
     return (F.when(flag == "Critical", "critical")
@@ -82,3 +71,37 @@ def stay_labs(labs: DataFrame, keys: DataFrame | None = None, n: int = 20) -> Da
                         "resulted_datetime timestamp_ntz, test_value string, "
                         "unit_of_measure string, reference_range string, abnormal_flag string, "
                         "tier string")
+
+
+_NUMBER = r"-?[0-9]+(?:[.,][0-9]+)?"
+
+
+def _number(text: Column, pattern: str, group: int) -> Column:
+    """The number in a group of ``pattern``, with a decimal point or comma; null if it doesn't match."""
+    return F.replace(F.nullif(F.regexp_extract(text, pattern, group), F.lit("")), F.lit(","), F.lit(".")).cast("double")
+
+
+def clean_labs(labs: DataFrame) -> DataFrame:
+    """Silver lab results: value and limits as numbers, and whether the stored flag fits them.
+
+    A range reads ``low-high``, ``<high`` or ``>low``; a limit that stands alone is itself
+    out of range.  Values with ``<`` or ``>`` and tests without limits get no flag.
+    """
+    text, limits = F.trim("test_value"), F.col("reference_range")
+    result = rf"^([<>]?)({_NUMBER})\z"
+    between = rf"^({_NUMBER})-({_NUMBER})"
+    below, above = _number(limits, rf"^<({_NUMBER})", 1), _number(limits, rf"^>({_NUMBER})", 1)
+    read = once_by(labs, "lab_id", ["admission_id", "test_name", "test_value", "reference_range", "abnormal_flag"]).select(
+        "lab_id", "admission_id", "test_name",
+        F.nullif(F.regexp_extract(text, result, 1), F.lit("")).alias("comparator"), _number(text, result, 2).alias("value"),
+        F.coalesce(_number(limits, between, 1), above).alias("range_low"),
+        F.coalesce(_number(limits, between, 2), below).alias("range_high"),
+        F.upper(F.trim("abnormal_flag")).alias("stored_flag"))
+    value, low, high = F.col("value"), F.col("range_low"), F.col("range_high")
+    flag = (F.when(value.isNull() | F.col("comparator").isNotNull() | F.coalesce(low, high).isNull(), F.lit(None).cast("string"))
+            .when((value < low) | (high.isNull() & (value == low)), "Low")
+            .when((value > high) | (low.isNull() & (value == high)), "High").otherwise("Normal"))
+    out = read.withColumn("flag", flag).withColumn("agrees", (F.upper("flag") == F.col("stored_flag")) | (
+        (F.col("stored_flag") == "CRITICAL") & F.col("flag").isin("Low", "High")))
+    return conform(out, "lab_id bigint, admission_id bigint, test_name string, comparator string, value double, "
+                        "range_low double, range_high double, flag string, stored_flag string, agrees boolean")

@@ -249,6 +249,23 @@ def daily_ward_census(admissions: DataFrame, wards: DataFrame,
                         "census bigint, occupancy_rate double")
 
 
+def census_forecast(admissions: DataFrame, wards: DataFrame, as_of=DEFAULT_AS_OF,
+                    history_days: int = 28) -> DataFrame:
+    """Midnight census expected a week ahead, per ward, for twelve weeks back and one to come.
+
+    The forecast of a day is the ward's mean census over the ``history_days`` that end a week
+    before it, so nothing dated later can move it.  ``census`` is null for days to come.
+    """
+    last = as_date(as_of)
+    first = last - _dt.timedelta(days=83)
+    census = daily_ward_census(admissions, wards, first - _dt.timedelta(days=6 + history_days), last).select(
+        "ward_id", "day", "census")
+    lately = Window.partitionBy("ward_id").orderBy("day").rowsBetween(1 - history_days, 0)
+    ahead = census.select("ward_id", F.date_add("day", 7).alias("day"), F.avg("census").over(lately).alias("forecast"))
+    out = ahead.where(F.col("day") >= F.lit(first)).join(census, ["ward_id", "day"], "left")
+    return conform(out, "ward_id bigint, day date, forecast double, census bigint")
+
+
 def monthly_outcomes(admissions: DataFrame, wards: DataFrame,
                      start=_dt.date(2021, 1, 1), as_of=DEFAULT_AS_OF) -> DataFrame:
     """Monthly mortality among discharges and mean daily bed occupancy."""

@@ -22,7 +22,7 @@ from wardflow.functions.exprs import (
 from wardflow.operators.versions import latest_per_key
 from wardflow.plans import gold, quality, silver
 from wardflow.sources.feeds import feed_path
-from wardflow.sources.schemas import FEEDS, schema
+from wardflow.sources.schemas import DDL, FEEDS, schema
 from wardflow.sources.store import TableStore, _Fs
 
 
@@ -76,41 +76,48 @@ def bronze_ingest(spark: SparkSession, source_dir: str, out_root: str,
     return _report(spark, report, "table_name string, rows_read bigint, rows_written bigint")
 
 
-def ingest_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load every headed ``*.csv`` file of a folder as a temporary view named after the file.
+def ingest_csv(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame:
+    """Load every headed ``<table>.csv`` of a folder into a stored table and view of that name.
 
-    Files named after a feed are read with its declared schema (columns
-    matched by header name, in any order); columns it lacks are kept as text.
-    Other files get inferred types.  An existing
-    view of the same name is replaced.  A missing folder or one without CSV
-    files is an error.  Returns rows per table.
+    Columns go by header name, in any order.  Tables with a declared schema get its types;
+    a column it lacks is kept as text, one that the file lacks is null.  Other files get
+    inferred types.  Empty fields are null, quoted empty ones are empty text.  A load replaces
+    the table's last one; a missing folder or one without CSV files is an error.
+
+    Returns, per table and column: rows, values that aren't null, and the characters of text columns.
     """
     fs = _Fs(spark)
     if not fs.exists(source_dir):
         raise FileNotFoundError(f"missing folder {source_dir}")
-    names = sorted(n for n in fs.list_names(source_dir) if n.endswith(".csv"))
+    names = sorted(n[:-4] for n in fs.list_names(source_dir) if n.endswith(".csv"))
     if not names:
         raise ValueError(f"no CSV files in {source_dir}")
-    report = []
-    for file_name in names:
-        table = file_name[:-4]
-        reader = spark.read.options(header="true", escape='"', multiLine="true")
-        if table in FEEDS:
-            declared = schema(table)
-            header = spark.read.options(header="true").csv(
-                f"{source_dir.rstrip('/')}/{file_name}").columns
-            # Spark applies a CSV schema by position, so it must name every column of the file
-            reader = reader.schema(StructType([declared[c] if c in declared.fieldNames() else
-                                               StructField(c, StringType()) for c in header]))
-            df = reader.csv(f"{source_dir.rstrip('/')}/{file_name}")
-            df = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c)
-                             for c, t in ((f.name, f.dataType) for f in declared.fields)],
-                           *[F.col(f"`{c}`") for c in header if c not in declared.fieldNames()])
-        else:
-            df = reader.option("inferSchema", "true").csv(f"{source_dir.rstrip('/')}/{file_name}")
-        df.createOrReplaceTempView(table)
-        report.append((table, df.count()))
-    return _report(spark, report, "table_name string, rows bigint")
+    store = TableStore(spark, out_root)
+
+    def load(name: str) -> list[tuple]:
+        df = store.stored(name, _csv_table(spark, f"{source_dir.rstrip('/')}/{name}.csv", DDL.get(name) and schema(name)))
+        df.createOrReplaceTempView(name)
+        text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+        counts = df.agg(F.count("*"), *[x for c in df.columns for x in (
+            F.count(f"`{c}`"), F.coalesce(F.sum(F.char_length(f"`{c}`")), F.lit(0)) if c in text else F.lit(None).cast("long"))]).first()
+        return [(name, c, counts[0], counts[2 * i + 1], counts[2 * i + 2]) for i, c in enumerate(df.columns)]
+
+    done = in_parallel({n: (lambda n=n: load(n)) for n in names})
+    return _report(spark, [row for n in names for row in done[n]],
+                   "table_name string, column_name string, row_count bigint, filled bigint, characters bigint")
+
+
+def _csv_table(spark: SparkSession, path: str, declared: StructType | None) -> DataFrame:
+    """One CSV file, or folder of them with equal headers, as a typed table."""
+    reader = spark.read.options(emptyValue=_EMPTY_SENTINEL, **CSV_OPTIONS)
+    if declared is None:
+        return _with_empty_text(reader.option("inferSchema", "true").csv(path))
+    header = reader.csv(path).columns
+    # Spark applies a CSV schema by position, so it must name every column of the file
+    df = _with_empty_text(reader.schema(StructType([
+        declared[c] if c in declared.fieldNames() else StructField(c, StringType()) for c in header])).csv(path))
+    return df.select(*[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in declared.fields],
+                     *[F.col(f"`{c}`") for c in header if c not in declared.fieldNames()])
 
 
 # --- refresh ------------------------------------------------------------------
@@ -215,13 +222,14 @@ def read_csv_export(spark: SparkSession, out_root: str, name: str,
     """Read back one exported table with its schema, the newest or the one in ``path``."""
     raw = TableStore(spark, out_root).read(name, fmt="csv", schema=table_schema, path=path,
                                            emptyValue=_EMPTY_SENTINEL, **CSV_OPTIONS)
-    cols = []
-    for field in table_schema.fields:
-        c = F.col(field.name)
-        if field.dataType.typeName() == "string":
-            c = F.when(c == _EMPTY_SENTINEL, F.lit("")).otherwise(c).alias(field.name)
-        cols.append(c)
-    return raw.select(*cols)
+    return _with_empty_text(raw)
+
+
+def _with_empty_text(raw: DataFrame) -> DataFrame:
+    """Turns the mark that stands for quoted empty fields back into empty text."""
+    return raw.select(*[
+        F.when(F.col(f"`{f.name}`") == _EMPTY_SENTINEL, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`") for f in raw.schema.fields])
 
 
 # --- de-duplication -----------------------------------------------------------

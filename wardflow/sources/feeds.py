@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.sources.schemas import FEEDS, schema
+from wardflow.sources.schemas import DDL, schema
 
 
 def feed_path(data_dir: str, name: str) -> str:
@@ -22,18 +22,18 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Feeds:
-    """The twelve raw feeds of one folder, each as a lazy DataFrame."""
+    """The raw feeds of one folder, each as a lazy DataFrame."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
-        if name not in FEEDS:
+        if name not in DDL:
             raise KeyError(f"unknown feed {name!r}")
         return read_feed(self.spark, self.data_dir, name)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in FEEDS:
+        if name in DDL:
             return self.table(name)
         raise AttributeError(name)

@@ -30,6 +30,9 @@ GROWING = (
 
 FEEDS = CATALOGS + GROWING
 
+# Feeds that the nightly load leaves out: they are read where they lie.
+CARE = ("care_plan_goals", "lab_results")
+
 DDL = {
     "wards": (
         "ward_id bigint, ward_name string, department string, bed_capacity int, "
@@ -109,6 +112,18 @@ DDL = {
         "duration_minutes int, outcome string, complications string, notes string, "
         "procedure_charges double, created_at timestamp_ntz"
     ),
+    "care_plan_goals": (
+        "goal_id bigint, patient_id bigint, admission_id bigint, goal_type string, "
+        "goal_description string, target_date date, status string, progress_pct int, "
+        "created_by_staff_id bigint, created_datetime timestamp_ntz, "
+        "last_updated_datetime timestamp_ntz"
+    ),
+    "lab_results": (
+        "lab_id bigint, patient_id bigint, admission_id bigint, test_type string, "
+        "test_name string, ordered_by_staff_id bigint, collected_datetime timestamp_ntz, "
+        "resulted_datetime timestamp_ntz, test_value string, unit_of_measure string, "
+        "reference_range string, abnormal_flag string, lab_department string"
+    ),
 }
 
 # The first column of every feed is its record id.
