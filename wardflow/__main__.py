@@ -21,12 +21,12 @@ def describe(name: str) -> str:
     """First docstring line of the job, or of the query function of the same name."""
     from wardflow.plans import (
         alerts, care, clinical, finance, flow, gold, medication, patients, prepare, quality,
-        readmissions, records, risk, safety, silver, warehouse, wards,
+        readmissions, records, research, risk, safety, silver, warehouse, wards,
     )
     from wardflow.streaming import queries as streams
     candidates = [getattr(jobs, name)] + [getattr(m, name) for m in (
         alerts, care, clinical, finance, flow, gold, medication, patients, prepare, quality,
-        readmissions, records, risk, safety, silver, warehouse, wards, streams) if hasattr(m, name)]
+        readmissions, records, research, risk, safety, silver, warehouse, wards, streams) if hasattr(m, name)]
     for fn in candidates:
         doc = inspect.getdoc(fn)
         if doc:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.functions.exprs import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from wardflow.plans import (
     alerts, care, clinical, finance, flow, gold, medication, patients, prepare, quality,
-    readmissions, records, risk, safety, silver, warehouse, wards,
+    readmissions, records, research, risk, safety, silver, warehouse, wards,
 )
 from wardflow.sources.feeds import Feeds, feed_path
 from wardflow.sources.schemas import GROWING
@@ -541,6 +541,20 @@ def patient_identity_clusters(spark, data_dir):
     return patients.patient_identity_clusters(_f(spark, data_dir).patients)
 
 
+def merge_patients(spark, data_dir, out_root: str | None = None):
+    f = _f(spark, data_dir)
+    feeds = {n: f.table(n) for n in ("patient_changes", "admissions", "doses", "vitals", "activities", "procedures",
+                                     "care_plan_goals", "lab_results")}
+    return warehouse.merge_patients(spark, f.patients, feeds, out_root or fresh_dir(spark, "merged-patients"))
+
+
+def research_extract(spark, data_dir, secret: str = "open", out_root: str | None = None):
+    """De-identified stays; set a secret of your own before an extract leaves the hospital."""
+    f = _f(spark, data_dir)
+    feeds = {n: f.table(n) for n in ("patients", "admissions", "wards", "diagnoses", "doses", "vitals", "lab_results")}
+    return research.research_extract(spark, feeds, out_root or fresh_dir(spark, "research"), secret)
+
+
 # --- streams --------------------------------------------------------------------
 
 def admissions_upsert_stream(spark, data_dir, out_root: str | None = None):

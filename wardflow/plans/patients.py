@@ -121,3 +121,10 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
            .where(F.col("cluster_size") >= 2)
            .withColumnRenamed("label", "cluster_id"))
     return conform(out, "patient_id bigint, cluster_id bigint, cluster_size bigint")
+
+
+def surviving_ids(patients: DataFrame) -> DataFrame:
+    """``(patient_id, survivor)`` of every registration that gives way to a smaller id with the same record number."""
+    known = patients_once(patients, ["mrn"]).where("mrn IS NOT NULL")
+    least = known.groupBy("mrn").agg(F.min("patient_id").alias("survivor"))
+    return known.join(least, "mrn").where("patient_id <> survivor").select("patient_id", "survivor")

@@ -21,6 +21,8 @@ from wardflow.functions.exprs import (
 )
 from wardflow.operators.versions import latest_per_key
 from wardflow.plans import gold, quality, silver
+from wardflow.plans.common import patients_once
+from wardflow.plans.patients import surviving_ids
 from wardflow.sources.feeds import feed_path
 from wardflow.sources.schemas import DDL, FEEDS, schema
 from wardflow.sources.store import TableStore, _Fs
@@ -260,6 +262,28 @@ def deduplicate_feeds(spark: SparkSession, feeds: dict[str, DataFrame], out_root
                                   "copies_removed bigint")
 
 
+def merge_patients(spark: SparkSession, patients: DataFrame, feeds: dict[str, DataFrame], out_root: str) -> DataFrame:
+    """Give every person one patient id: registrations with one record number become the one with the smallest id.
+
+    Writes the merged registrations and every feed with its patient ids re-pointed; reports
+    rows read, written and re-pointed per table.  Null and unknown ids stay as they are.
+    """
+    store = TableStore(spark, out_root)
+    moved = store.stored("merged_ids", surviving_ids(patients))
+
+    def keep_survivors() -> tuple:
+        once = patients_once(patients, patients.columns).join(moved, "patient_id", "left_anti")
+        return ("patients", patients.count(), store.stored("patients", once.select(*patients.columns)).count(), 0)
+
+    def repoint(name: str, df: DataFrame) -> tuple:
+        new = df.join(moved, "patient_id", "left").withColumn("patient_id", F.coalesce("survivor", "patient_id"))
+        rows_out = store.stored(name, new.select(*df.columns)).count()
+        return (name, df.count(), rows_out, df.join(moved, "patient_id", "left_semi").count())
+
+    done = in_parallel({"patients": keep_survivors, **{n: (lambda n=n, df=df: repoint(n, df)) for n, df in feeds.items()}})
+    return _report(spark, list(done.values()), "table_name string, rows_in bigint, rows_out bigint, repointed bigint")
+
+
 # --- arrival profile ----------------------------------------------------------
 
 # Event time of each feed: the first non-null of these columns.
