@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wardflow.functions.exprs import conform, ratio
 
@@ -83,48 +86,33 @@ UNIQUE_KEYS = (("patients", "mrn"),)
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations of every declared primary, unique and foreign key, zeros included.
 
-    Foreign keys are grouped by the table they reference: the distinct child
-    values of all referencing columns, with their counts, meet the parent's
-    distinct keys in one anti-join per parent table.  Each check therefore
-    shuffles one row per distinct value rather than every child row.
+    Each table is scanned once, and its key columns become rows.  The values of a foreign
+    key are counted beside those of the key that they refer to, in one column per use, so
+    a single grouping by value finds repeats as well as values that the parent lacks.
     """
-    spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for table, column in PRIMARY_KEYS:
-        v = tables[table].agg((F.count("*") - F.count_distinct(column)).alias("violations"))
-        rows.append(v.select(F.lit(table).alias("table_name"),
-                             F.lit(f"{table}.{column}").alias("constraint_name"),
-                             F.lit("primary_key").alias("kind"), "violations"))
-    for table, column in UNIQUE_KEYS:
-        v = tables[table].agg((F.count(column) - F.count_distinct(column)).alias("violations"))
-        rows.append(v.select(F.lit(table).alias("table_name"),
-                             F.lit(f"{table}.{column}").alias("constraint_name"),
-                             F.lit("unique").alias("kind"), "violations"))
-    by_parent: dict[tuple[str, str], list[tuple[str, str]]] = {}
-    for table, column, parent, key in FOREIGN_KEYS:
-        by_parent.setdefault((parent, key), []).append((table, column))
-    found = []
-    for (parent, key), refs in by_parent.items():
-        values = None
-        for table, column in refs:
-            part = (tables[table].where(F.col(column).isNotNull())
-                    .groupBy(F.col(column).alias("_v")).agg(F.count("*").alias("_n"))
-                    .withColumn("constraint_name", F.lit(f"{table}.{column}")))
-            values = part if values is None else values.unionByName(part)
-        parents = tables[parent].select(F.col(key).alias("_v")).distinct()
-        found.append(values.join(parents, "_v", "left_anti")
-                     .groupBy("constraint_name").agg(F.sum("_n").alias("violations")))
-    missing = found[0]
-    for f in found[1:]:
-        missing = missing.unionByName(f)
-    declared = spark.createDataFrame(
-        [(t, f"{t}.{c}", "foreign_key") for t, c, _, _ in FOREIGN_KEYS],
-        "table_name string, constraint_name string, kind string")
-    rows.append(declared.join(missing, "constraint_name", "left")
-                .select("table_name", "constraint_name", "kind",
-                        F.coalesce("violations", F.lit(0)).alias("violations")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return conform(out, "table_name string, constraint_name string, kind string, "
-                        "violations bigint")
+    uses = {(t, c): [(t, c, kind)] for kind, keys in (("primary_key", PRIMARY_KEYS), ("unique", UNIQUE_KEYS)) for t, c in keys}
+    for t, c, parent, key in FOREIGN_KEYS:
+        uses.setdefault((parent, key), [(parent, key, None)]).append((t, c, "foreign_key"))
+    places = [(k, i, *use) for k, same in enumerate(uses.values()) for i, use in enumerate(same)]
+    parts = []
+    for table in dict.fromkeys(t for _, _, t, _, _ in places):
+        text = {f.name for f in tables[table].schema if f.dataType == StringType()}
+        parts.append(tables[table].select(F.inline(F.array(*[
+            F.struct(F.lit(k).alias("key"), F.lit(i).alias("use"), F.lit(None if c in text else F.col(c)).cast("bigint").alias("id"),
+                     F.lit(F.col(c) if c in text else None).cast("string").alias("text"))
+            for k, i, t, c, _ in places if t == table]))))
+    slots = range(max(map(len, uses.values())))
+    counted = reduce(DataFrame.union, parts).groupBy("key", "id", "text").agg(*[F.count_if(F.col("use") == i).alias(f"n{i}") for i in slots])
+
+    known = F.col("id").isNotNull() | F.col("text").isNotNull()
+    repeats = F.greatest(F.col("n0") - 1, F.lit(0))
+    found = counted.groupBy("key").agg(
+        F.sum(F.when(known, repeats).otherwise(F.col("n0"))).alias("primary_key"), F.sum(F.when(known, repeats)).alias("unique"),
+        F.array(*[F.sum(F.when(known & (F.col("n0") == 0), F.col(f"n{i}"))) for i in slots]).alias("missing"))
+    declared = counted.sparkSession.createDataFrame(
+        [(k, i, t, f"{t}.{c}", kind) for k, i, t, c, kind in places if kind],
+        "key int, use int, table_name string, constraint_name string, kind string")
+    out = declared.join(found, "key", "left").withColumn("violations", F.coalesce(
+        F.when(F.col("kind") == "foreign_key", F.get("missing", "use")).when(F.col("kind") == "unique", F.col("unique"))
+        .otherwise(F.col("primary_key")), F.lit(0)))
+    return conform(out, "table_name string, constraint_name string, kind string, violations bigint")
