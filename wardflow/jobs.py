@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.exprs import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from wardflow.plans import (
-    alerts, care, clinical, finance, flow, gold, medication, patients, prepare, quality,
+    alerts, care, clinical, exchange, finance, flow, gold, medication, patients, prepare, quality,
     readmissions, records, research, risk, safety, silver, warehouse, wards,
 )
 from wardflow.sources.feeds import Feeds, feed_path
@@ -555,6 +555,12 @@ def research_extract(spark, data_dir, secret: str = "open", out_root: str | None
     return research.research_extract(spark, feeds, out_root or fresh_dir(spark, "research"), secret)
 
 
+def fhir_export(spark, data_dir, out_root: str | None = None):
+    f = _f(spark, data_dir)
+    feeds = {n: f.table(n) for n in ("patients", "admissions", "doses", "procedures", "vitals", "lab_results")}
+    return exchange.fhir_export(spark, feeds, out_root or fresh_dir(spark, "fhir"))
+
+
 # --- streams --------------------------------------------------------------------
 
 def admissions_upsert_stream(spark, data_dir, out_root: str | None = None):
