@@ -33,8 +33,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near-duplicates, once."""
     groups = near_duplicates(docs, shingle_words=4, radius=4)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", "component_id").agg(
-        F.min("text_hash").alias("hash")).drop("component_id")
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", "root").agg(
+        F.min("text_hash").alias("hash")).drop("root")
     kept = whole_rows(docs).join(first, F.col("key_id").eqNullSafe(F.col("doc_id")) & (F.col("key_hash") == F.col("hash")), "left_semi")
     return kept.dropDuplicates(["key_id", "key_hash"]).select("row.*")
 

@@ -163,9 +163,10 @@ def close_links(prints: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_hash``, ``fingerprint``, ``component_id``.
+    """One row per document: ``doc_id``, ``text_hash``, ``fingerprint``, ``root``, ``component_id``.
 
-    ``component_id`` is the smallest ``doc_id`` that links reach.  Only bytes A-Z
+    ``root`` is the smallest fingerprint that links reach and tells groups apart, also where
+    ids are null or repeat; ``component_id`` is the smallest ``doc_id`` of the group.  Only bytes A-Z
     are lower-cased; words are separated by ASCII white space.  Null, empty and
     blank texts have fingerprint zero and are linked like any other.  Repeated
     rows each give a row.  Null ids never name a component unless it has no other.
@@ -177,5 +178,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     rooted = classes.join(trees, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first_id")
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return own.join(rooted.join(named, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "text_hash", "fingerprint", "component_id")
+    return own.join(rooted.join(named, "root"), "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "root", "component_id")
