@@ -24,8 +24,13 @@ def whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a letter, and those that fit no known language to four tenths."""
+    """Drops documents without a letter, and those that fit no known language to four tenths.
+
+    If no document names its language, none is known, and all that have a letter stay.
+    """
     network = language.train(docs)
+    if network is None:
+        return docs.where(language.has_letter(F.col("text")))
     named = whole_rows(docs).withColumn("found", language.language_of(F.col("row.text"), network))
     return named.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= 0.4)).select("row.*")
 

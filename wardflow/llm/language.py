@@ -150,6 +150,11 @@ def train(docs: DataFrame, per_language: int = 400, seed: int = 11) -> ByteNetwo
     return network
 
 
+def has_letter(text: Column) -> Column:
+    """False for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def language_of(text: Column, network: ByteNetwork | None) -> Column:
     """Struct ``lang`` and ``score`` of a text column; ``und`` and 0 if it is null or has no letter."""
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
@@ -162,4 +167,4 @@ def language_of(text: Column, network: ByteNetwork | None) -> Column:
         odds = np.concatenate([network.pooled(data[i:i + 256]) for i in range(0, len(data), 256)]) if data else np.zeros((0, 1))
         return pd.DataFrame({"lang": np.array(network.names, object)[odds.argmax(axis=1)], "score": np.minimum(odds.max(axis=1), 1.0)})
 
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), of(text)).otherwise(nothing)
+    return F.when(has_letter(text), of(text)).otherwise(nothing)
