@@ -10,6 +10,8 @@ gives every other suffix its place without sorting it.
 
 Anchors are counted first, and bytes are shuffled only around those that repeat.
 Spark's shuffle files are the external memory: a task holds one batch of anchors.
+An anchor in very many different surroundings would outgrow a task, so each
+string around it is hashed and counted by itself instead.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ LENGTH, ANCHOR = 400, 200
 REACH = LENGTH - ANCHOR
 PIECE = 1 << 20
 BATCH_ROWS = 30_000
+#: Anchors with more different surroundings than this are not sorted in one task.
+CROWDED = 3_000
 BASE = 0x2545F4914F6CDD1D
 
 
@@ -144,14 +148,40 @@ def repeated_reach(anchor: np.ndarray, before: np.ndarray, strings: list[bytes])
     return low, high
 
 
+def crowded_reach(found: DataFrame) -> DataFrame:
+    """What ``repeated_reach`` finds, by counting the hash of every string: ``anchor``, ``string``, ``low`` and ``high``.
+
+    Rows are dealt by whole strings, so the number of an anchor's surroundings doesn't matter.
+    """
+    distinct = found.groupBy("anchor", "string", "before", "bytes").agg(F.count("*").alias("copies"))
+    nearest = F.col("before") + LENGTH - F.length("bytes")
+    each = distinct.select("anchor", "string", "before", "bytes", "copies", F.explode(F.sequence(nearest, "before")).alias("r"))
+    hashed = each.select("anchor", "string", "copies", "r", F.xxhash64(
+        F.substring(F.col("bytes"), F.col("before") - F.col("r") + 1, F.lit(LENGTH))).alias("hash"))
+    again = hashed.groupBy("anchor", "r", "hash").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
+    return hashed.join(again, ["anchor", "r", "hash"], "left_semi").groupBy("anchor", "string").agg(
+        F.min("r").cast("long").alias("low"), F.max("r").cast("long").alias("high"))
+
+
+def by_crowding(found: DataFrame) -> tuple[DataFrame, DataFrame | None, int]:
+    """Strings of anchors that fit a task, those of crowded anchors if there are any, and batches for the first."""
+    sizes = staged(found.select("anchor", "string").distinct().groupBy("anchor").count(), "anchor-sizes")
+    crowded = F.broadcast(sizes.where(F.col("count") > CROWDED).select("anchor"))
+    rows = sizes.where(F.col("count") <= CROWDED).agg(F.sum("count")).first()[0] or 0
+    batches = max(1, rows // BATCH_ROWS)
+    if crowded.isEmpty():
+        return found, None, batches
+    return found.join(crowded, "anchor", "left_anti"), found.join(crowded, "anchor", "left_semi"), batches
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """One row per document with repeats: ``doc_id``, ``text_hash`` and ``spans``, unmerged (start, end) pairs."""
     seeds = docs.select("text").mapInArrow(anchor_hashes, "seed long")
     repeated = staged(seeds.groupBy("seed").count().where("count > 1").select("seed"), "anchors")
     known = docs.sparkSession.sparkContext.broadcast(seed_filter(repeated))
     found = staged(anchored_strings(docs, known).withColumn("string", F.xxhash64("before", "bytes")), "strings")
-    distinct = found.groupBy("anchor", "string", "before", "bytes").agg(F.count("*").alias("copies"))
-    batches = max(1, repeated.count() // (BATCH_ROWS // 3))
+    fitting, crowded, batches = by_crowding(found)
+    distinct = fitting.groupBy("anchor", "string", "before", "bytes").agg(F.count("*").alias("copies"))
 
     def search(table: pa.Table) -> pa.Table:
         before, copies = table["before"].to_numpy().astype(np.int64), table["copies"].to_numpy()
@@ -165,6 +195,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     reach = distinct.withColumn("batch", F.pmod(F.xxhash64("anchor"), F.lit(batches))).groupBy("batch").applyInArrow(
         search, "anchor long, string long, low long, high long")
+    if crowded is not None:
+        reach = reach.unionByName(crowded_reach(crowded))
     span = F.struct((F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + LENGTH).alias("end"))
     return (found.drop("bytes", "before").join(reach, ["anchor", "string"]).groupBy("doc_id", "text_hash")
             .agg(F.collect_list(span).alias("spans")))
