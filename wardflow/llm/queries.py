@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm import language, quality
+from wardflow.llm.credentials import found_secrets
 from wardflow.llm.decontamination import benchmark_overlaps
 from wardflow.llm.hosts import judged_urls
 from wardflow.llm.lines import repeated_lines
@@ -86,3 +87,15 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
     cut = without_repeats(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document, counted by kind and listed as ``kind:start:end``."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(F.filter("spans", lambda s: s.alone)).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
