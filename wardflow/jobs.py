@@ -8,10 +8,11 @@ are lazy DataFrames; the caller decides whether to show, collect or write.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardflow.functions.exprs import DEFAULT_AS_OF, DEFAULT_RUN_TS
+from wardflow.functions.exprs import DEFAULT_AS_OF, DEFAULT_RUN_TS, ts_lit
 from wardflow.plans import (
-    alerts, care, clinical, exchange, finance, flow, gold, medication, patients, prepare, quality,
+    alerts, care, clinical, contacts, exchange, finance, flow, gold, loading, medication, patients, prepare, quality,
     readmissions, records, research, risk, safety, silver, warehouse, wards,
 )
 from wardflow.sources.feeds import Feeds, feed_path
@@ -486,6 +487,15 @@ def csv_export(spark, data_dir, out_root: str | None = None, resume: str | None
     return warehouse.csv_export(spark, {n: f.table(n) for n in EXPORTED}, out, resume)
 
 
+def incremental_stay_load(spark, data_dir, cut="2025-07-01", out_root: str | None = None):
+    """Loads the stay records written before ``cut``, then the others, and reports what these changed."""
+    out = out_root or fresh_dir(spark, "stays")
+    records = _f(spark, data_dir).admissions
+    arrived = F.col("created_at") >= ts_lit(cut)
+    loading.load_stays(spark, records.where(~arrived), out)
+    return loading.load_stays(spark, records.where(arrived), out)
+
+
 def deduplicate_admissions(spark, data_dir):
     return warehouse.deduplicate_admissions(_f(spark, data_dir).admissions)
 
@@ -530,6 +540,11 @@ def duplicate_therapy(spark, data_dir):
     return safety.duplicate_therapy(f.doses, f.medications)
 
 
+def infection_exposure(spark, data_dir):
+    f = _f(spark, data_dir)
+    return contacts.infection_exposure(f.admissions, f.wards, f.diagnoses)
+
+
 # --- patient master data ------------------------------------------------------
 
 def patient_scd2(spark, data_dir, out_root: str | None = None):

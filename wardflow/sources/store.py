@@ -104,6 +104,10 @@ class TableStore:
     def _target(self, name: str, commit: str) -> str:
         return self._fs.read_text(f"{self.root}/{name}/{COMMITS}/{commit}")
 
+    def exists(self, name: str) -> bool:
+        """Whether any snapshot of ``name`` has been published."""
+        return bool(self._commits(name))
+
     def committed(self, name: str, run_id: str) -> bool:
         return any(c.partition("-")[2] == run_id for c in self._commits(name))
 
