@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.exprs import DEFAULT_AS_OF, DEFAULT_RUN_TS, ts_lit
 from wardflow.plans import (
-    alerts, care, clinical, contacts, exchange, finance, flow, gold, loading, medication, patients, prepare, quality,
+    alerts, care, clinical, contacts, exchange, finance, flow, gold, loading, medication, monitoring, patients, prepare, quality,
     readmissions, records, research, risk, safety, silver, warehouse, wards,
 )
 from wardflow.sources.feeds import Feeds, feed_path
@@ -545,6 +545,29 @@ def infection_exposure(spark, data_dir):
     return contacts.infection_exposure(f.admissions, f.wards, f.diagnoses)
 
 
+def drug_lab_signals(spark, data_dir):
+    f = _f(spark, data_dir)
+    return safety.drug_lab_signals(f.doses, f.medications, f.lab_results)
+
+
+# --- monitoring -----------------------------------------------------------------
+
+def discharge_curves(spark, data_dir, as_of=DEFAULT_AS_OF):
+    f = _f(spark, data_dir)
+    return monitoring.discharge_curves(f.admissions, f.diagnoses, as_of)
+
+
+def patients_per_span(spark, data_dir, spans=None, out_root: str | None = None):
+    """Different patients per span of days (default: of whole months), from stored daily summaries."""
+    summaries = _stored(spark, "daily_patients", monitoring.daily_patients(_f(spark, data_dir).admissions), out_root)
+    return monitoring.patients_per_span(spark, summaries, spans or monitoring.month_spans())
+
+
+def ward_drift_alarms(spark, data_dir):
+    f = _f(spark, data_dir)
+    return monitoring.ward_drift_alarms(f.doses, f.admissions, f.wards)
+
+
 # --- patient master data ------------------------------------------------------
 
 def patient_scd2(spark, data_dir, out_root: str | None = None):

@@ -81,3 +81,35 @@ def duplicate_therapy(doses: DataFrame, medications: DataFrame) -> DataFrame:
         F.count_distinct("generic_name").alias("drugs"), F.count("*").alias("doses"),
         F.min(F.when(F.col("completes"), F.col("administered_datetime"))).alias("first_clash"))
     return conform(out, "admission_id bigint, drug_class string, drugs bigint, doses bigint, first_clash timestamp_ntz")
+
+
+def drug_lab_signals(doses: DataFrame, medications: DataFrame, lab_results: DataFrame, hours: int = 72) -> DataFrame:
+    """Drugs after which a lab test is abnormal more often than usual.
+
+    A result is exposed to a drug given to the stay in the ``hours`` before its collection.
+    Time is cut into cells of that length: of the doses in a result's own cell only the first
+    matters, of those in the cell before only the last, so each stay, drug and cell is
+    one row however many doses there were.  Half a case is added to both sides of the ratio,
+    which keeps rare tests near one.
+    """
+    second = 3600 * hours
+    given = doses.where(is_given() & F.col("administered_datetime").isNotNull()).select("admission_id", "medication_id", "administered_datetime")
+    named = given.join(medications.select("medication_id", "generic_name"), "medication_id").withColumn(
+        "at", F.unix_micros(F.col("administered_datetime").cast("timestamp")))
+    micros = F.lit(second * 1_000_000)
+    cell = F.floor(F.col("at") / micros)
+    cells = named.groupBy("admission_id", "generic_name", cell.alias("cell")).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    none = F.lit(None).cast("long")
+    reach = cells.select("admission_id", "generic_name", F.explode(F.array(
+        F.struct("cell", "first", none.alias("last")), F.struct((F.col("cell") + 1).alias("cell"), none.alias("first"), "last"))).alias("c")).groupBy(
+        "admission_id", "generic_name", "c.cell").agg(F.min("c.first").alias("first"), F.max("c.last").alias("last"))
+    flag = F.upper(F.trim("abnormal_flag")).isin("HIGH", "LOW", "CRITICAL")
+    results = once_by(lab_results.where("collected_datetime IS NOT NULL AND abnormal_flag IS NOT NULL"), "lab_id",
+                      ["admission_id", "test_name", "collected_datetime", "abnormal_flag"]).select(
+        "admission_id", "test_name", flag.alias("abnormal"), F.unix_micros(F.col("collected_datetime").cast("timestamp")).alias("at")).withColumn("cell", cell)
+    exposed = results.join(reach, ["admission_id", "cell"]).where((F.col("first") <= F.col("at")) | (F.col("last") >= F.col("at") - micros)).groupBy(
+        "generic_name", "test_name").agg(F.count("*").alias("results"), F.count_if("abnormal").alias("abnormal"))
+    usual = results.groupBy("test_name").agg((F.count_if("abnormal") / F.count("*")).alias("share"))
+    out = exposed.join(usual, "test_name").withColumn("expected", F.col("results") * F.col("share")).withColumn(
+        "signal", (F.col("abnormal") + 0.5) / (F.col("expected") + 0.5))
+    return conform(out, "generic_name string, test_name string, results bigint, abnormal bigint, expected double, signal double")
