@@ -318,3 +318,22 @@ def test_thirty_second_overlap_is_a_double_booking(spark):
         _stay(2, bed_id=1, admission_datetime=ts("2025-01-02 08:00:00"))])
     row = bed_turnaround(stays, wards).first()
     assert (row.turnovers, row.conflicts) == (0, 1)
+
+
+def test_overdue_alarms_are_raised_closed_and_withdrawn(spark, tmp_path):
+    from wardflow.streaming.alarms import overdue_dose_stream
+
+    def dose(number, status, at, written, given=None):
+        return {"mar_id": number, "admission_id": 1, "medication_id": 5, "status": status, "scheduled_datetime": ts(f"2025-01-{at}"),
+                "administered_datetime": given and ts(f"2025-01-{given}"), "created_at": ts(f"2025-01-{written}")}
+    parts = [[dose(1, " missed", "02 08:00:00", "02 09:00:00"), dose(2, "Held", "03 08:00:00", "03 09:00:00")],
+             [dose(3, "GIVEN", "02 08:00:00", "03 10:00:00", "02 09:00:00"),  # the late record shows that dose 1 was in time
+              dose(4, "Given", "03 12:00:00", "03 12:00:00", "03 12:30:00")],
+             [dose(5, "Given", "03 09:00:00", "04 12:00:00", "03 09:00:01"), dose(2, "Held", "03 08:00:00", "03 09:00:00")]]
+    landing, out_root = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    seen = []
+    for k, part in enumerate(parts):
+        _copy_into(spark, _land_files(spark, make(spark, "doses", part), str(tmp_path / f"part{k}"), 1, "created_at"), str(landing))
+        seen.append(sorted((r.mar_id, r.given_at) for r in overdue_dose_stream(spark, str(landing), out_root).collect()))
+    assert seen == [[(1, None), (2, None)], [(2, ts("2025-01-03 12:30:00"))], [(2, ts("2025-01-03 09:00:01"))]]

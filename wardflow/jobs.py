@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.exprs import DEFAULT_AS_OF, DEFAULT_RUN_TS, ts_lit
 from wardflow.plans import (
-    alerts, care, clinical, contacts, exchange, finance, flow, gold, loading, medication, monitoring, patients, prepare, quality,
+    alerts, care, clinical, contacts, exchange, finance, flow, gold, loading, matching, medication, monitoring, pathways, patients, prepare,
+    quality,
     readmissions, records, research, risk, safety, silver, warehouse, wards,
 )
 from wardflow.sources.feeds import Feeds, feed_path
 from wardflow.sources.schemas import GROWING
 from wardflow.sources.store import TableStore, fresh_dir
+from wardflow.streaming import alarms
 from wardflow.streaming import queries as streams
 
 
@@ -529,6 +531,15 @@ def clean_labs(spark, data_dir, out_root: str | None = None):
     return _stored(spark, "clean_labs", care.clean_labs(_f(spark, data_dir).lab_results), out_root)
 
 
+def stay_bills(spark, data_dir):
+    f = _f(spark, data_dir)
+    return finance.stay_bills(f.admissions, f.procedures, f.doses, f.medications)
+
+
+def reporting_triangle(spark, data_dir, start="2021-01-01", as_of=DEFAULT_AS_OF):
+    return finance.reporting_triangle(_f(spark, data_dir).admissions, start, as_of)
+
+
 # --- patient safety -------------------------------------------------------------
 
 def early_warning_scores(spark, data_dir):
@@ -568,6 +579,16 @@ def ward_drift_alarms(spark, data_dir):
     return monitoring.ward_drift_alarms(f.doses, f.admissions, f.wards)
 
 
+def care_pathways(spark, data_dir):
+    f = _f(spark, data_dir)
+    return pathways.care_pathways(f.admissions, f.diagnoses)
+
+
+def rehab_matched_returns(spark, data_dir, as_of=DEFAULT_AS_OF):
+    f = _f(spark, data_dir)
+    return matching.rehab_matched_returns(f.admissions, f.patients, as_of)
+
+
 # --- patient master data ------------------------------------------------------
 
 def patient_scd2(spark, data_dir, out_root: str | None = None):
@@ -630,6 +651,10 @@ def vitals_stream_alerts(spark, data_dir, out_root: str | None = None):
     return streams.vitals_stream_alerts(spark, feed_path(data_dir, "vitals"), out)
 
 
+def overdue_dose_stream(spark, data_dir, out_root: str | None = None):
+    return alarms.overdue_dose_stream(spark, feed_path(data_dir, "doses"), out_root or fresh_dir(spark, "overdue-stream"))
+
+
 # --- readmission risk model ---------------------------------------------------
 
 def readmission_risk_scores(spark, data_dir, as_of=DEFAULT_AS_OF):

@@ -1,4 +1,4 @@
-"""Revenue per department and procedure charges.
+"""Revenue per department, procedure charges, bills, and revenue as it was reported.
 
 Money arrives as double; every amount is rounded half up to cents and
 summed as a decimal, so totals are exact.
@@ -6,12 +6,12 @@ summed as a decimal, so totals are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.exprs import (
-    DEFAULT_AS_OF, cents, cents_long, conform, mean, midnight_days_before, days_before,
-    money_ratio,
+    DEFAULT_AS_OF, cents, cents_long, conform, date_lit, days_before, is_given, mean,
+    midnight_days_before, money_ratio, nz,
 )
 from wardflow.operators.ranking import top_n
 from wardflow.plans.common import latest_days, once_by, stays
@@ -71,3 +71,51 @@ def top_procedures(procedures: DataFrame, procedure_catalog: DataFrame, as_of=DE
     return conform(out, "procedure_id bigint, procedure_name string, procedure_type string, "
                         "performed bigint, total_charges decimal(22,2), avg_charge decimal(14,2), "
                         "avg_duration double")
+
+
+def stay_bills(admissions: DataFrame, procedures: DataFrame, doses: DataFrame, medications: DataFrame) -> DataFrame:
+    """Each stay's bill beside its procedures and drugs, to find stays billed below their own items.
+
+    Items are added up per stay before they meet the stays, each kind on its own, so neither repeats the other.
+    """
+    done = once_by(procedures, "procedure_event_id", ["admission_id", "procedure_charges"]).groupBy("admission_id").agg(
+        F.sum(cents("procedure_charges")).alias("procedure_charges"))
+    given = once_by(doses.where(is_given()), "mar_id", ["admission_id", "medication_id"]).groupBy("admission_id", "medication_id").count()
+    drugs = given.join(medications.select("medication_id", cents("cost_per_unit").alias("cost")), "medication_id").groupBy("admission_id").agg(
+        F.sum(F.col("count") * F.col("cost")).alias("drug_cost"))
+    bills = stays(admissions, ["total_charges"]).join(done, "admission_id", "left").join(drugs, "admission_id", "left").select(
+        "admission_id", cents("total_charges").alias("billed"), nz("procedure_charges").alias("procedure_charges"), nz("drug_cost").alias("drug_cost"))
+    rest = bills.withColumn("remainder", F.col("billed") - F.col("procedure_charges") - F.col("drug_cost"))
+    return conform(rest.withColumn("underbilled", F.col("remainder") < 0), "admission_id bigint, billed decimal(12,2), "
+                   "procedure_charges decimal(22,2), drug_cost decimal(22,2), remainder decimal(22,2), underbilled boolean")
+
+
+def reporting_triangle(admissions: DataFrame, start, as_of) -> DataFrame:
+    """Discharges and revenue per month as each month-end report since ``start`` knew them.
+
+    Every version of a stay counts in the reports from the month it was written until the next version's.
+    These steps are added up as changes, so no report reads all versions again.
+    """
+    month = F.trunc("created_at", "month")
+    versions = admissions.where("admission_id IS NOT NULL").groupBy("admission_id", month.alias("written")).agg(
+        F.max_by(F.struct("discharge_date", "total_charges"), "created_at").alias("v"))
+    following = F.lead("written").over(Window.partitionBy("admission_id").orderBy("written"))
+    known = versions.select("written", following.alias("replaced"), F.trunc("v.discharge_date", "month").alias("discharge_month"),
+                            nz(cents("v.total_charges")).alias("revenue")).where("discharge_month IS NOT NULL")
+    first = F.trunc(date_lit(start), "month")
+    steps = known.select("discharge_month", F.explode(F.array(
+        F.struct(F.greatest("written", first).alias("month"), F.lit(1).alias("n"), F.col("revenue").alias("amount")),
+        F.struct(F.greatest("replaced", first).alias("month"), F.lit(-1).alias("n"), (-F.col("revenue")).alias("amount")))).alias("s"),
+        "replaced").where("s.n = 1 OR replaced IS NOT NULL").groupBy("discharge_month", "s.month").agg(F.sum("s.n").alias("n"), F.sum("s.amount").alias("amount"))
+    last = F.when(F.last_day(date_lit(as_of)) == date_lit(as_of), date_lit(as_of)).otherwise(F.add_months(date_lit(as_of), -1))
+    months = admissions.sparkSession.range(1).select(F.explode(F.sequence(first, F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    grid = months.select("month", F.explode(F.sequence(first, "month", F.expr("INTERVAL 1 MONTH"))).alias("discharge_month"))
+    # a stay may be known before its month of discharge; the month's first report takes that in
+    moved = steps.select("discharge_month", F.greatest("month", "discharge_month").alias("month"), "n", "amount").groupBy("discharge_month", "month").agg(
+        F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+    so_far = Window.partitionBy("discharge_month").orderBy("month")
+    out = grid.join(moved, ["discharge_month", "month"], "left").select(
+        F.last_day("month").alias("report_date"), "discharge_month", "month", F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias("discharges"),
+        F.coalesce(F.sum("amount").over(so_far), F.lit(0)).cast("decimal(22,2)").alias("revenue"))
+    changed = out.withColumn("revenue_change", F.col("revenue") - F.lag("revenue").over(so_far))
+    return conform(changed, "report_date date, discharge_month date, discharges bigint, revenue decimal(22,2), revenue_change decimal(22,2)")
