@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.tables import staged
@@ -96,23 +96,30 @@ def seeded_windows(rows: DataFrame, known=None) -> DataFrame:
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document and benchmark item that share a passage of 13 words or more.
+    """One row per passage of 13 words or more that a document shares with a benchmark item.
 
-    Columns: ``doc_id``, ``text_hash``, ``item_id``, ``first_word``, ``end_word`` (the span
-    of matching windows in the document, in words) and ``substitutions`` (the fewest in
-    one of them).  Up to two of 13 words may differ; case and punctuation don't count.
-    Windows that several items share count for the smallest ``item_id``.  Texts under
-    13 words, null and empty ones match nothing; repeated documents give one row.
+    Columns: ``doc_id``, ``text_hash``, ``item_id``, ``first_word``, ``end_word`` (the span in
+    the document, in words) and ``substitutions`` (the fewest in one of its windows).  Up to
+    two of 13 words may differ; case and punctuation don't count.  A passage that stands in
+    several items gives a row for each.  Texts under 13 words, null and empty ones match nothing;
+    repeated documents are reported once.  Empty tables give an empty one, and other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").alias("row"), "text").where("text IS NOT NULL")
-    seeds = staged(seeded_windows(items).groupBy("seed", "words").agg(F.min("row").alias("item_id")), "seeds")
+    windows_of_items = staged(seeded_windows(items).select("row", "seed", "words").distinct(), "windows")
+    seeds = staged(windows_of_items.select("seed", "words").distinct(), "seeds")
     known = docs.sparkSession.sparkContext.broadcast(seed_filter(seeds))
     keyed = docs.select(F.col("doc_id").alias("row"), "text").where("text IS NOT NULL")
     hits = seeded_windows(keyed, known)
     differing = F.size(F.filter(F.zip_with("words", "item_words", lambda a, b: a != b), lambda x: x))
-    return (hits.join(seeds.withColumnRenamed("words", "item_words"), "seed")
-            .select(F.col("row").alias("doc_id"), "text_hash", "item_id", "start", differing.alias("substitutions"))
-            .where(F.col("substitutions") <= SUBSTITUTIONS)
-            .groupBy("doc_id", "text_hash", "item_id")
+    # items are looked up only once the hits are down to one row per place and window of words
+    alike = (hits.join(seeds.withColumnRenamed("words", "item_words"), "seed")
+             .select(F.col("row").alias("doc_id"), "text_hash", "start", F.col("item_words").alias("words"), differing.alias("substitutions"))
+             .where(F.col("substitutions") <= SUBSTITUTIONS).distinct())
+    holders = windows_of_items.select(F.col("row").alias("item_id"), "words").distinct()
+    found = alike.join(holders, "words").groupBy("doc_id", "text_hash", "item_id", "start").agg(F.min("substitutions").alias("substitutions"))
+    in_text = Window.partitionBy("doc_id", "text_hash", "item_id").orderBy("start")
+    opens = F.coalesce((F.col("start") > F.lag("start").over(in_text) + WINDOW).cast("int"), F.lit(1))
+    return (found.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(in_text))
+            .groupBy("doc_id", "text_hash", "item_id", "passage")
             .agg(F.min("start").alias("first_word"), (F.max("start") + WINDOW).alias("end_word"),
-                 F.min("substitutions").alias("substitutions")))
+                 F.min("substitutions").alias("substitutions")).drop("passage"))

@@ -7,6 +7,8 @@ triangle inequality holds and can prune branches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -42,41 +44,54 @@ class VantageTree:
             return ids
         return self.points[ids[0]], border, self.grow(ids[inner]), self.grow(ids[~inner])
 
-    def nearest(self, queries: np.ndarray, k: int, factor: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-        """Squared distances and indices of the ``k`` nearest points found for each query.
+    def nearest(self, queries: np.ndarray, k: int, score: Callable[[np.ndarray, np.ndarray], np.ndarray],
+                factor: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and indices of the ``k`` points found for each query, the greatest ``score`` first.
 
-        A branch is skipped if the triangle bound times ``factor`` is beyond the k-th
-        best so far: 1 is exact, more skips branches that may hold neighbours.
+        ``score(queries, points)`` gives the exact measure of pairs of indices; it must fall as
+        the distance grows.  Ties go to the smaller index, so distances only select what is
+        scored, with room for their rounding.  A branch is skipped if the triangle bound times ``factor``
+        is beyond the k-th best so far: 1 is exact, more skips branches that may hold neighbours.
         """
         best = np.full((len(queries), k), np.inf)
-        found = np.full((len(queries), k), -1)
-        norms = (self.points ** 2).sum(axis=1)
-        own = (queries ** 2).sum(axis=1)
+        scores, found = np.full((len(queries), k), -np.inf), np.full((len(queries), k), -1)
+        norms, own = (self.points ** 2).sum(axis=1), (queries ** 2).sum(axis=1)
+        slack = 1e-9 * max(norms.max(initial=0), own.max(initial=0))
+
+        def compare(ids: np.ndarray, rows: np.ndarray) -> None:
+            away = np.maximum(own[rows][:, None] + norms[ids] - 2 * queries[rows] @ self.points[ids].T, 0)
+            limit = np.partition(np.hstack([best[rows], away]), k - 1, axis=1)[:, k - 1] + slack
+            row, at = np.nonzero(away <= limit[:, None])
+            held_row, held = np.nonzero(found[rows] >= 0)
+            row_all = np.append(row, held_row)
+            id_all = np.append(ids[at], found[rows][held_row, held])
+            score_all = np.append(score(rows[row], ids[at]), scores[rows][held_row, held])
+            away_all = np.append(away[row, at], best[rows][held_row, held])
+            order = np.lexsort((id_all, -score_all, row_all))
+            sorted_rows = row_all[order]
+            place = np.arange(len(order)) - np.searchsorted(sorted_rows, sorted_rows)
+            kept, place = order[place < k], place[place < k]
+            target = rows[row_all[kept]], place
+            best[target], scores[target], found[target] = away_all[kept], score_all[kept], id_all[kept]
 
         def visit(node, rows: np.ndarray) -> None:
             if not len(rows):
                 return
             if isinstance(node, np.ndarray):
                 for at in range(0, len(node), LEAF):
-                    ids = node[at:at + LEAF]
-                    away = np.maximum(own[rows][:, None] + norms[ids] - 2 * queries[rows] @ self.points[ids].T, 0)
-                    pool = np.hstack([best[rows], away])
-                    names = np.hstack([found[rows], np.broadcast_to(ids, away.shape)])
-                    kept = np.argpartition(pool, k - 1, axis=1)[:, :k]
-                    best[rows] = np.take_along_axis(pool, kept, axis=1)
-                    found[rows] = np.take_along_axis(names, kept, axis=1)
+                    compare(node[at:at + LEAF], rows)
                 return
             point, border, inner, outer = node
             away = np.linalg.norm(queries[rows] - point, axis=1)
             inside = away <= border
             visit(inner, rows[inside])
             visit(outer, rows[~inside])
-            near = factor * np.abs(away - border) <= np.sqrt(best[rows].max(axis=1)) + 1e-9
+            near = factor * np.abs(away - border) <= np.sqrt(best[rows].max(axis=1) + slack) + np.sqrt(slack)
             visit(outer, rows[inside & near])
             visit(inner, rows[~inside & near])
 
         visit(self.root, np.arange(len(queries)))
-        return best, found
+        return scores, found
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, factor: float = 1.0) -> DataFrame:
@@ -103,15 +118,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, factor
     def search(key, data: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
         if data.empty or questions.empty:
             return pd.DataFrame({"question": [], "point": [], "score": []})
+        data = data.sort_values("point", ignore_index=True)
         x, q = np.stack(data["embedding"].to_numpy()), np.stack(questions["embedding"].to_numpy())
         rest = np.sqrt(np.maximum(longest - (x ** 2).sum(axis=1), 0))
         aim = q * (np.sqrt(longest) / np.linalg.norm(q, axis=1))[:, None]
-        found = VantageTree(np.column_stack([x, rest])).nearest(np.column_stack([aim, np.zeros(len(q))]), k + 1, factor)[1]
+
+        def products(asks: np.ndarray, at: np.ndarray) -> np.ndarray:
+            return np.concatenate([(q[asks[i:i + 65536]] * x[at[i:i + 65536]]).sum(axis=1) for i in range(0, len(at), 65536)] or [np.empty(0)])
+        scores, found = VantageTree(np.column_stack([x, rest])).nearest(np.column_stack([aim, np.zeros(len(q))]), k + 1, products, factor)
         asks, place = np.nonzero(found >= 0)
-        hit = found[asks, place]
-        return pd.DataFrame({"question": questions["question"].to_numpy()[asks], "point": data["point"].to_numpy()[hit],
-                             "score": np.concatenate([(q[asks[i:i + 65536]] * x[hit[i:i + 65536]]).sum(axis=1)
-                                                      for i in range(0, len(hit), 65536)] or [np.empty(0)])})
+        return pd.DataFrame({"question": questions["question"].to_numpy()[asks], "point": data["point"].to_numpy()[found[asks, place]],
+                             "score": scores[asks, place]})
 
     data = points.select("point", "embedding", F.pmod(F.xxhash64("point"), F.lit(shards)).alias("shard"),
                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
