@@ -230,30 +230,6 @@ def test_restarted_dose_stream_sees_new_stays(spark, tmp_path):
     assert sorted((r.ward_id, r.scheduled) for r in got) == [(1, 1), (2, 1)]
 
 
-def test_compacted_change_log_reads_the_same(spark, sf0001, tmp_path):
-    from wardflow.streaming.feeds import compact_upserted, read_upserted
-    adm = Feeds(spark, sf0001).admissions
-    pieces = _land_files(spark, adm, str(tmp_path / "parts"), 3, "created_at")
-    landing, out_root = str(tmp_path / "landing"), str(tmp_path / "out")
-    _copy_into(spark, pieces[:2], landing)
-    streams.admissions_upsert_stream(spark, landing, out_root, max_files_per_trigger=1)
-    store = TableStore(spark, out_root)
-    before = read_upserted(store, "stays", ["admission_id"]).collect()
-    compact_upserted(store, "stays", ["admission_id"])
-    assert rows_of(read_upserted(store, "stays", ["admission_id"]).collect()) == rows_of(before)
-    _copy_into(spark, pieces[2:], landing)
-    final = streams.admissions_upsert_stream(spark, landing, out_root, max_files_per_trigger=1)
-    expected = warehouse.deduplicate_admissions(adm).select(
-        "admission_id", "patient_id", "ward_id", "discharge_date", "length_of_stay",
-        "total_charges", "created_at")
-    assert rows_of(final.collect()) == rows_of(expected.collect())
-
-
-def _stay(i: int, **values) -> dict:
-    return {"admission_id": i, "patient_id": i, "ward_id": 1, "admission_type": "Emergency",
-            "created_at": ts("2025-01-01 00:00:00"), **values}
-
-
 def test_reused_folder_reports_its_own_run(spark, tmp_path):
     out = str(tmp_path / "dedup")
     small = make(spark, "admissions", [_stay(1), _stay(1), _stay(2)])

@@ -56,17 +56,8 @@ def upsert_sink(store: TableStore, table: str) -> Callable:
 
 
 def read_upserted(store: TableStore, table: str, keys: Sequence[str]) -> DataFrame | None:
-    """The current keyed table: per key, the row of the latest batch (None if empty).
-
-    Reads the compacted base (if any) and the parts appended after it.
-    """
-    paths, covered = [], -1
-    try:
-        covered = int(store.current_run(f"{table}/base"))
-        paths.append(store.current_path(f"{table}/base"))
-    except FileNotFoundError:
-        pass
-    paths += _part_paths(store, table, after=covered)
+    """The current keyed table: per key, the row of the latest batch (None if empty)."""
+    paths = _part_paths(store, table)
     if not paths:
         return None
     log = store.spark.read.schema(store.spark.read.parquet(paths[0]).schema).parquet(*paths)
@@ -76,33 +67,14 @@ def read_upserted(store: TableStore, table: str, keys: Sequence[str]) -> DataFra
             .select(*keys, "_v.*"))
 
 
-def compact_upserted(store: TableStore, table: str, keys: Sequence[str]) -> None:
-    """Fold a keyed change log into a new base snapshot: one row per key.
-
-    Readers switch to the new base when it is published and skip the parts
-    it covers, so reads stop growing with the number of batches.  Parts are
-    kept (nothing is deleted); a retention policy on the folder may drop
-    parts older than the newest base.
-    """
-    parts = _part_numbers(store, table)
-    if not parts:
-        return
-    current = read_upserted(store, table, keys)
-    last = parts[-1]
-    store.write(f"{table}/base", current.withColumn("_batch", F.lit(last).cast("long")),
-                batch_id(last))
-
-
 def _part_numbers(store: TableStore, table: str) -> list[int]:
     fs = _Fs(store.spark)
     return sorted(int(n) for n in fs.list_names(f"{store.root}/{table}/parts") if n.isdigit())
 
 
-def _part_paths(store: TableStore, table: str, after: int = -1) -> list[str]:
+def _part_paths(store: TableStore, table: str) -> list[str]:
     paths = []
     for n in _part_numbers(store, table):
-        if n <= after:
-            continue
         try:
             paths.append(store.current_path(f"{table}/parts/{batch_id(n)}"))
         except FileNotFoundError:
