@@ -20,13 +20,14 @@ from wardflow.session import configure, local_session
 def describe(name: str) -> str:
     """First docstring line of the job, or of the query function of the same name."""
     from wardflow.plans import (
-        alerts, care, clinical, exchange, finance, flow, gold, medication, patients, prepare, quality,
-        readmissions, records, research, risk, safety, silver, warehouse, wards,
+        alerts, care, clinical, contacts, exchange, finance, flow, gold, matching, medication, monitoring,
+        pathways, patients, prepare, quality, readmissions, records, research, risk, safety, silver, warehouse, wards,
     )
+    from wardflow.streaming import alarms
     from wardflow.streaming import queries as streams
     candidates = [getattr(jobs, name)] + [getattr(m, name) for m in (
-        alerts, care, clinical, exchange, finance, flow, gold, medication, patients, prepare, quality,
-        readmissions, records, research, risk, safety, silver, warehouse, wards, streams) if hasattr(m, name)]
+        alerts, care, clinical, contacts, exchange, finance, flow, gold, matching, medication, monitoring,
+        pathways, patients, prepare, quality, readmissions, records, research, risk, safety, silver, warehouse, wards, alarms, streams) if hasattr(m, name)]
     for fn in candidates:
         doc = inspect.getdoc(fn)
         if doc:
