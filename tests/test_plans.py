@@ -60,3 +60,8 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [n for n in TIME_SENSITIVE if before[n] != after[n]] == []
+
+
+@pytest.mark.parametrize("name", ["executive_kpis", "quality_recommendations", "monthly_outcomes"])
+def test_combined_reports_read_the_stays_once(spark, sf0001, name):
+    assert _plan(getattr(jobs, name)(spark, sf0001)).count("/admissions.parquet") == 1

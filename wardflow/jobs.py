@@ -322,10 +322,8 @@ def patient_history(spark, data_dir, as_of=DEFAULT_AS_OF, keys=None) -> DataFram
 # --- roll-ups and alerts ------------------------------------------------------
 
 def executive_kpis(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return alerts.executive_kpis(current_occupancy(spark, data_dir, as_of),
-                                 average_los(spark, data_dir, as_of),
-                                 readmission_rate(spark, data_dir),
-                                 latest_day_admissions(spark, data_dir))
+    f = _f(spark, data_dir)
+    return alerts.executive_kpis(f.admissions, f.wards, as_of)
 
 
 def executive_alerts(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -350,8 +348,8 @@ def readmission_vs_average(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def quality_recommendations(spark, data_dir) -> DataFrame:
-    return alerts.quality_recommendations(readmission_rate(spark, data_dir),
-                                          los_by_ward(spark, data_dir))
+    f = _f(spark, data_dir)
+    return alerts.quality_recommendations(f.admissions, f.wards)
 
 
 # --- reference tables and profiles -----------------------------------------

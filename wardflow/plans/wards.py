@@ -20,7 +20,7 @@ from wardflow.plans.common import is_active, patients_once, stays
 from wardflow.plans.prepare import bed_inventory
 
 
-def _total_beds(wards: DataFrame) -> DataFrame:
+def total_beds(wards: DataFrame) -> DataFrame:
     return wards.agg(F.sum("bed_capacity").cast("long").alias("total_beds"))
 
 
@@ -29,7 +29,7 @@ def current_occupancy(admissions: DataFrame, wards: DataFrame,
     """Distinct patients in active stays against total bed capacity."""
     active = stays(admissions, ["patient_id", "discharge_date"]).where(is_active(as_of))
     census = active.agg(F.count_distinct("patient_id").alias("current_patients"))
-    out = one_row(census, _total_beds(wards)).withColumn(
+    out = one_row(census, total_beds(wards)).withColumn(
         "occupancy_rate", ratio("current_patients", "total_beds"))
     return conform(out, "current_patients bigint, total_beds bigint, occupancy_rate double")
 
@@ -46,7 +46,7 @@ def hospital_status(admissions: DataFrame, wards: DataFrame,
         .alias("admissions_today"),
         F.count_distinct(F.when(F.col("discharge_date") == t, F.col("admission_id")))
         .alias("discharges_today"))
-    out = (one_row(census, _total_beds(wards))
+    out = (one_row(census, total_beds(wards))
            .withColumn("report_date", t)
            .withColumn("occupancy_rate", ratio("current_patients", "total_beds")))
     return conform(out, "report_date date, current_patients bigint, total_beds bigint, "
@@ -177,7 +177,7 @@ def overview_counts(patients: DataFrame, admissions: DataFrame, staff: DataFrame
         patients.agg(F.count_distinct("patient_id").alias("total_patients")),
         admissions.agg(F.count_distinct("admission_id").alias("total_admissions")),
         staff.agg(F.count_if(F.col("is_active")).alias("active_staff")),
-        _total_beds(wards))
+        total_beds(wards))
     return conform(out, "total_patients bigint, total_admissions bigint, active_staff bigint, "
                         "total_beds bigint")
 
@@ -268,25 +268,33 @@ def census_forecast(admissions: DataFrame, wards: DataFrame, as_of=DEFAULT_AS_OF
 
 def monthly_outcomes(admissions: DataFrame, wards: DataFrame,
                      start=_dt.date(2021, 1, 1), as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Monthly mortality among discharges and mean daily bed occupancy."""
+    """Monthly mortality among discharges and mean daily bed occupancy.
+
+    Each stay, de-duplicated once, moves the census up on its admission day and down on its
+    discharge day.  The running sum sees one row per calendar day.
+    """
     first, last = as_date(start), as_date(as_of)
-    census = daily_ward_census(admissions, wards, first, last)
-    occupancy = (census.groupBy(F.date_format("day", "yyyy-MM").alias("year_month"))
-                 .agg(F.sum("census").alias("_census"),
-                      F.count_distinct("day").alias("_days")))
-    capacity = _total_beds(wards)
-    dis = (stays(admissions, ["discharge_date", "discharge_disposition"])
-           .where(F.col("discharge_date").isNotNull() & (F.col("discharge_date") <= F.lit(last)))
-           .groupBy(F.date_format("discharge_date", "yyyy-MM").alias("year_month"))
-           .agg(F.count("*").alias("discharges"),
-                F.count_if(F.col("discharge_disposition") == "Expired").alias("deaths")))
-    total_beds = capacity.select("total_beds").scalar()
-    out = (occupancy.join(dis, "year_month", "left")
-           .withColumn("discharges", nz("discharges"))
-           .withColumn("deaths", nz("deaths"))
-           .withColumn("mortality_rate", ratio("deaths", "discharges", 2))
-           .withColumn("avg_bed_occupancy_rate",
-                       ratio(F.col("_census"), F.col("_days") * total_beds, 2)))
+    arrival, leaving = F.col("admission_date"), F.col("discharge_date")
+    s = (stays(admissions, ["ward_id", "admission_date", "discharge_date", "discharge_disposition"])
+         .join(wards.select("ward_id", F.lit(1).alias("known")), "ward_id", "left"))
+    in_bed = F.when(arrival.isNotNull() & (leaving.isNull() | (leaving >= arrival)), nz("known")).otherwise(0)
+    left = F.when(leaving >= F.lit(first.replace(day=1)), 1).otherwise(0)
+    died = F.when(F.col("discharge_disposition") == "Expired", left).otherwise(0)
+
+    def change(day: Column, census: Column, discharges: Column, deaths: Column) -> Column:
+        return F.struct(day.alias("day"), census.alias("change"), discharges.alias("discharges"), deaths.alias("deaths"))
+    changes = (s.select(F.inline(F.array(change(arrival, in_bed, F.lit(0), F.lit(0)), change(leaving, -in_bed, left, died))))
+               .where(F.col("day") <= F.lit(last))
+               .groupBy(F.greatest("day", F.lit(first)).alias("day"))
+               .agg(*[F.sum(c).alias(c) for c in ("change", "discharges", "deaths")]))
+    calendar = total_beds(wards).select("total_beds", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    running = Window.partitionBy("total_beds").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = (calendar.join(changes, "day", "left")
+           .withColumn("census", F.sum(nz("change")).over(running))
+           .groupBy(F.date_format("day", "yyyy-MM").alias("year_month"))
+           .agg(F.sum(nz("discharges")).alias("discharges"), F.sum(nz("deaths")).alias("deaths"),
+                ratio(F.sum("census"), F.sum("total_beds"), 2).alias("avg_bed_occupancy_rate"))
+           .withColumn("mortality_rate", ratio("deaths", "discharges", 2)))
     return conform(out, "year_month string, discharges bigint, deaths bigint, "
                         "mortality_rate double, avg_bed_occupancy_rate double")
 
