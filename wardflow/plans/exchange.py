@@ -74,7 +74,10 @@ def hospital_resources(feeds: dict[str, DataFrame]) -> DataFrame:
                   period=F.struct(instant("admission_datetime").alias("start"), instant("discharge_datetime").alias("end"))),
         resources(once("doses", "mar_id", "medication_id", "status", "scheduled_datetime", "administered_datetime"), "MedicationAdministration",
                   text("mar_id"), mapped("status", DOSE_STATUS), encounter="context", medicationCodeableConcept=concept("medication_id"),
-                  effectiveDateTime=F.coalesce(instant("administered_datetime"), instant("scheduled_datetime"))),
+                  effectiveDateTime=instant("administered_datetime"),
+                  # a dose not given has no moment of its own, only the time from which it was due
+                  effectivePeriod=F.when(F.col("administered_datetime").isNull() & F.col("scheduled_datetime").isNotNull(),
+                                         F.struct(instant("scheduled_datetime").alias("start")))),
         resources(once("procedures", "procedure_event_id", "procedure_id", "outcome", "actual_datetime"), "Procedure",
                   text("procedure_event_id"), mapped("outcome", PROCEDURE_STATUS), code=concept("procedure_id"),
                   performedDateTime=instant("actual_datetime")),
