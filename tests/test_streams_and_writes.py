@@ -313,3 +313,31 @@ def test_overdue_alarms_are_raised_closed_and_withdrawn(spark, tmp_path):
         _copy_into(spark, _land_files(spark, make(spark, "doses", part), str(tmp_path / f"part{k}"), 1, "created_at"), str(landing))
         seen.append(sorted((r.mar_id, r.given_at) for r in overdue_dose_stream(spark, str(landing), out_root).collect()))
     assert seen == [[(1, None), (2, None)], [(2, ts("2025-01-03 12:30:00"))], [(2, ts("2025-01-03 09:00:01"))]]
+
+
+def test_overdue_alarms_meet_doses_of_the_next_span_after_a_far_future_record(spark, tmp_path):
+    from wardflow.streaming import alarms
+
+    def dose(number, status, at, written, given=None):
+        return {"mar_id": number, "admission_id": 1, "medication_id": 5, "status": status, "scheduled_datetime": ts(at),
+                "administered_datetime": given and ts(given), "created_at": ts(written)}
+    parts = [[dose(1, "Missed", "2025-01-11 23:30:00", "2025-01-12 00:00:00"), dose(2, "Held", "2099-01-01 00:00:00", "2025-01-12 00:00:00")],
+             [dose(3, "Held", "2025-01-13 08:00:00", "2025-01-13 09:00:00")],
+             [dose(4, "Given", "2025-01-12 01:00:00", "2025-01-20 00:00:00", "2025-01-12 01:00:00")]]
+    landing, out_root = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for k, part in enumerate(parts):
+        _copy_into(spark, _land_files(spark, make(spark, "doses", part), str(tmp_path / f"part{k}"), 1, "created_at"), str(landing))
+        got = alarms.overdue_dose_stream(spark, str(landing), out_root)
+    assert {r.mar_id: r.given_at for r in got.collect()} == {1: ts("2025-01-12 01:00:00"), 2: None, 3: None}
+
+
+def test_overdue_alarms_need_no_python_call_per_stay(spark):
+    from wardflow.streaming.alarms import DAY, MINUTE, _alarms
+
+    stays = spark.createDataFrame([(1, [(7, 5, DAY), (8, 6, DAY)], [(5, DAY + 90 * MINUTE), (6, DAY - 60 * MINUTE)])],
+                                  "admission_id long, missed array<struct<mar_id: long, medication_id: long, at: long>>, "
+                                  "given array<struct<medication_id: long, at: long>>")
+    found = _alarms(stays)
+    assert "Pandas" not in (plan := found._jdf.queryExecution().toString()) and "Python" not in plan
+    assert {r.mar_id: (r.given_at, r.overdue) for r in found.collect()} == {7: (DAY + 90 * MINUTE, True), 8: (None, False)}
