@@ -1,6 +1,7 @@
 """FHIR resources of hand-made rows (people invented for the tests) and of whole tables."""
 
 import json
+from pathlib import Path
 
 from helpers import make, ts
 from pyspark.sql import functions as F
@@ -43,3 +44,11 @@ def test_files_hold_every_resource_once(spark, sf0001, tmp_path):
     assert counts["MedicationAdministration"] == f.doses.select("mar_id").distinct().count()
     assert counts["Observation"] == f.vitals.select("vital_id").distinct().count() + f.lab_results.select("lab_id").distinct().count()
     assert {k: store.read(k, fmt="text").count() for k in counts} == counts
+
+
+def test_files_take_a_fraction_of_their_text(spark, sf0001, tmp_path):
+    jobs.fhir_export(spark, sf0001, str(tmp_path))
+    store = TableStore(spark, str(tmp_path))
+    text = store.read("MedicationAdministration", fmt="text").agg(F.sum(F.length("value"))).first()[0]
+    files = Path(store.current_path("MedicationAdministration")).glob("part-*")
+    assert sum(f.stat().st_size for f in files) < text / 5

@@ -14,6 +14,8 @@ from wardflow.sources.store import TableStore
 
 DOSE_STATUS = {"GIVEN": "completed", "HELD": "on-hold", "MISSED": "not-done", "REFUSED": "not-done"}
 PROCEDURE_STATUS = {"SUCCESSFUL": "completed", "COMPLICATED": "completed", "ABORTED": "stopped", "RESCHEDULED": "not-done"}
+#: Resources repeat their field names, so compressed files take about a tenth of the room; many files let many tasks read them.
+FILE_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "500000"}
 VITAL_SIGNS = ("blood_pressure_systolic", "blood_pressure_diastolic", "heart_rate", "temperature", "respiratory_rate", "oxygen_saturation")
 
 
@@ -92,9 +94,9 @@ def hospital_resources(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def fhir_export(spark: SparkSession, feeds: dict[str, DataFrame], out_root: str) -> DataFrame:
-    """Write all resources as newline-delimited JSON, one folder per resource type, and return them."""
+    """Write all resources as gzipped newline-delimited JSON, one folder per resource type, and return them."""
     store = TableStore(spark, out_root)
     found = store.stored("resources", hospital_resources(feeds))
     kinds = ("Patient", "Encounter", "MedicationAdministration", "Procedure", "Observation")
-    in_parallel({k: (lambda k=k: store.write(k, found.where(F.col("resource_type") == k).select("json"), fmt="text")) for k in kinds})
+    in_parallel({k: (lambda k=k: store.write(k, found.where(F.col("resource_type") == k).select("json"), fmt="text", **FILE_OPTIONS)) for k in kinds})
     return found
