@@ -2,8 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
-from helpers import d, make, ts
+from helpers import d, data_root, make, ts
 
 from wardflow.plans import matching
 from wardflow.plans.common import patients_once, stays

@@ -230,6 +230,11 @@ def test_restarted_dose_stream_sees_new_stays(spark, tmp_path):
     assert sorted((r.ward_id, r.scheduled) for r in got) == [(1, 1), (2, 1)]
 
 
+def _stay(i: int, **values) -> dict:
+    return {"admission_id": i, "patient_id": i, "ward_id": 1, "admission_type": "Emergency",
+            "created_at": ts("2025-01-01 00:00:00"), **values}
+
+
 def test_reused_folder_reports_its_own_run(spark, tmp_path):
     out = str(tmp_path / "dedup")
     small = make(spark, "admissions", [_stay(1), _stay(1), _stay(2)])
@@ -341,3 +346,10 @@ def test_overdue_alarms_need_no_python_call_per_stay(spark):
     found = _alarms(stays)
     assert "Pandas" not in (plan := found._jdf.queryExecution().toString()) and "Python" not in plan
     assert {r.mar_id: (r.given_at, r.overdue) for r in found.collect()} == {7: (DAY + 90 * MINUTE, True), 8: (None, False)}
+
+
+def test_csv_export_splits_a_large_table(spark, tmp_path):
+    rows = spark.range(450_000).coalesce(1)
+    got = warehouse.csv_export(spark, {"numbers": rows}, str(tmp_path)).first()
+    assert got.row_count == 450_000
+    assert len(warehouse.read_csv_export(spark, str(tmp_path), "numbers", rows.schema).inputFiles()) == 3

@@ -85,6 +85,7 @@ def ingest_csv(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame
     a column it lacks is kept as text, one that the file lacks is null.  Other files get
     inferred types.  Empty fields are null, quoted empty ones are empty text.  A load replaces
     the table's last one; a missing folder or one without CSV files is an error.
+    ``<table>.csv`` may be a folder of files; one task reads each, so send large tables in several.
 
     Returns, per table and column: rows, values that aren't null, and the characters of text columns.
     """
@@ -194,6 +195,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
+    # quoted line breaks keep a file from being split, so one task reads all of it
+    "maxRecordsPerFile": "200000",
 }
 
 # Spark reads a quoted empty field as null when nulls are empty fields; reading
