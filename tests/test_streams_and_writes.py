@@ -353,3 +353,10 @@ def test_csv_export_splits_a_large_table(spark, tmp_path):
     got = warehouse.csv_export(spark, {"numbers": rows}, str(tmp_path)).first()
     assert got.row_count == 450_000
     assert len(warehouse.read_csv_export(spark, str(tmp_path), "numbers", rows.schema).inputFiles()) == 3
+
+
+def test_identity_clusters_pass_no_labels_through_the_driver(spark):
+    same = make(spark, "patients", [{"patient_id": i, "mrn": "invented"} for i in (1, 2, 3)])
+    got = patient_plans.patient_identity_clusters(same)
+    assert {tuple(r) for r in got.collect()} == {(1, 1, 3), (2, 1, 3), (3, 1, 3)}
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()

@@ -87,37 +87,39 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     changes.  Labels are
     checkpointed to the cluster's checkpoint folder every round, so the
     plan stays short and a lost executor only repeats the current round.
+    Joins are sort-merge joins: all sides grow with the registrations, and
+    a broadcast would pass them through the driver in every round.
     """
     work_root(patients.sparkSession)
     links = identity_links(patients)
     roots = (links.groupBy("link").agg(F.min("patient_id").alias("_root"),
                                        F.count("*").alias("_n"))
              .where(F.col("_n") > 1))
-    star = links.join(roots, "link").select(F.col("patient_id").alias("a"),
+    star = links.join(roots.hint("merge"), "link").select(F.col("patient_id").alias("a"),
                                             F.col("_root").alias("b"))
     edges = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = edges.where(F.col("a") != F.col("b")).distinct().checkpoint()
     labels = (edges.select(F.col("a").alias("patient_id")).distinct()
               .withColumn("label", F.col("patient_id")))
     while True:
-        offered = (edges.join(labels.withColumnRenamed("patient_id", "b"), "b")
+        offered = (edges.join(labels.withColumnRenamed("patient_id", "b").hint("merge"), "b")
                    .select(F.col("a").alias("patient_id"), "label"))
         spread = (labels.unionByName(offered).groupBy("patient_id")
                   .agg(F.min("label").alias("label")))
         # pointer jumping: take the label of your label, which halves the
         # length of chains, so long chains converge in logarithmic rounds
         jumped = (spread.join(spread.select(F.col("patient_id").alias("label"),
-                                            F.col("label").alias("_via")), "label", "left")
+                                            F.col("label").alias("_via")).hint("merge"), "label", "left")
                   .select("patient_id", F.least("label", F.coalesce("_via", "label"))
                           .alias("label")))
         new = jumped.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "patient_id")
+        changed = (new.join(labels.withColumnRenamed("label", "_old").hint("merge"), "patient_id")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = new
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
-    out = (labels.join(sizes, "label")
+    out = (labels.join(sizes.hint("merge"), "label")
            .where(F.col("cluster_size") >= 2)
            .withColumnRenamed("label", "cluster_id"))
     return conform(out, "patient_id bigint, cluster_id bigint, cluster_size bigint")
