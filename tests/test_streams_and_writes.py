@@ -360,3 +360,11 @@ def test_identity_clusters_pass_no_labels_through_the_driver(spark):
     got = patient_plans.patient_identity_clusters(same)
     assert {tuple(r) for r in got.collect()} == {(1, 1, 3), (2, 1, 3), (3, 1, 3)}
     assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ingest_csv_shares_a_large_table_among_tasks(spark, tmp_path):
+    spark.range(450_000).coalesce(1).write.options(**warehouse.CSV_OPTIONS).csv(f"{tmp_path}/in/numbers.csv")
+    got = warehouse.ingest_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out").first()
+    assert (got.row_count, got.filled) == (450_000, 450_000)
+    # every reading task writes a file of its own
+    assert len(TableStore(spark, f"{tmp_path}/out").read("numbers").inputFiles()) == 3
