@@ -42,3 +42,9 @@ def test_each_line_is_parsed_once(spark):
     lines = spark.createDataFrame([("{}",)], "value string")
     plan = intake.sorted_lines(lines, intake.feed_tables())._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+def test_tables_are_stored_compactly(spark, tmp_path):
+    _, store = loaded(spark, tmp_path, [json.dumps(DOSE)])
+    for name in ("received", "doses"):
+        assert all(f.endswith(".zstd.parquet") for f in store.read(name).inputFiles()), name
