@@ -368,3 +368,22 @@ def test_ingest_csv_shares_a_large_table_among_tasks(spark, tmp_path):
     assert (got.row_count, got.filled) == (450_000, 450_000)
     # every reading task writes a file of its own
     assert len(TableStore(spark, f"{tmp_path}/out").read("numbers").inputFiles()) == 3
+
+
+def test_tasks_share_one_large_csv_file(spark, tmp_path):
+    rows = spark.range(0, 30_000, 1, 1).select("id", F.expr(
+        "CASE id % 5 WHEN 0 THEN 'a, \"b\"' WHEN 1 THEN '' WHEN 2 THEN ' c ' WHEN 3 THEN '\"' END").alias("note"))
+    broken = rows.withColumn("note", F.when(F.col("id") % 7 == 0, "one\n\"two\",\n").otherwise(F.col("note")))
+    for name, table in (("plain", rows), ("broken", broken)):
+        table.write.options(**warehouse.CSV_OPTIONS).csv(f"{tmp_path}/in/{name}.csv")
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        warehouse.ingest_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    store = TableStore(spark, f"{tmp_path}/out")
+    for name, table in (("plain", rows), ("broken", broken)):
+        assert rows_of(store.read(name).collect()) == rows_of(table.collect()), name
+    # every reading task writes a file of its own
+    assert len(store.read("plain").inputFiles()) > 3

@@ -85,7 +85,8 @@ def ingest_csv(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame
     a column it lacks is kept as text, one that the file lacks is null.  Other files get
     inferred types.  Empty fields are null, quoted empty ones are empty text.  A load replaces
     the table's last one; a missing folder or one without CSV files is an error.
-    ``<table>.csv`` may be a folder of files; one task reads each, so send large tables in several.
+    ``<table>.csv`` may be a folder of files.  Tasks share a large file, unless it has line breaks
+    in quoted text or carriage returns: one task reads each of those, so send them in several.
 
     Returns, per table and column: rows, values that aren't null, and the characters of text columns.
     """
@@ -110,9 +111,19 @@ def ingest_csv(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame
                    "table_name string, column_name string, row_count bigint, filled bigint, characters bigint")
 
 
+def _one_line_each(spark: SparkSession, path: str) -> bool:
+    """Whether every record surely stands on one line, so that a file can be split at any line.
+
+    Lines that are blank but not empty are records only to a reader of whole files.
+    """
+    unquoted = F.regexp_replace(F.replace("value", F.lit('""'), F.lit("")), r'(?<![^,])"[^"]*"(?![^,])', "")
+    unsure = F.contains(unquoted, F.lit('"')) | F.contains("value", F.lit("\r")) | F.col("value").rlike(r"^[\x00-\x20]+$")
+    return spark.read.text(path, lineSep="\n").where(unsure).limit(1).count() == 0
+
+
 def _csv_table(spark: SparkSession, path: str, declared: StructType | None) -> DataFrame:
     """One CSV file, or folder of them with equal headers, as a typed table."""
-    reader = spark.read.options(emptyValue=_EMPTY_SENTINEL, **CSV_OPTIONS)
+    reader = spark.read.options(emptyValue=_EMPTY_SENTINEL, **CSV_OPTIONS | {"multiLine": str(not _one_line_each(spark, path)).lower()})
     if declared is None:
         return _with_empty_text(reader.option("inferSchema", "true").csv(path))
     header = reader.csv(path).columns
