@@ -198,6 +198,24 @@ def test_lines_keep_the_first_of_near_copies(corpus):
     assert lines.repeated_lines(docs).count() == 8
 
 
+def test_no_near_copy_is_lost_among_lines_of_one_template(corpus):
+    draw = random.Random(3)
+
+    def word(n):
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    template, texts = " ".join(word(6) for _ in range(14)), []
+    for _ in range(150):  # invented lines: pairs that differ in their last letter, all with the same start
+        own = f"{template} {word(24)}"
+        texts += [own + "1", own + "2"]
+    sets = [{t[i:i + 5] for i in range(len(t) - 4)} for t in texts]
+    alike = {(i, j) for i in range(300) for j in range(i + 1, 300) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert alike == {(i, i + 1) for i in range(0, 300, 2)}
+    draw.shuffle(order := list(range(300)))
+    got = lines.repeated_lines(corpus([(place, texts[i]) for place, i in enumerate(order)])).collect()
+    place = {i: at for at, i in enumerate(order)}
+    assert {r.doc_id for r in got if r.removed_lines} == {max(place[i], place[j]) for i, j in alike}
+
+
 def test_hosts_are_judged_by_rule_then_reputation(spark):
     urls = ["http://A.example.NET/en/1?x", "https://b.net/", "b.net/", None, "http://example.com/de/", "http://notexample.com/de/",
             "x://k.org/fr/2", "http://b.net", *["http://bad.biz/p"] * 200, *["http://fine.biz/p"] * 200]
