@@ -216,6 +216,29 @@ def test_no_near_copy_is_lost_among_lines_of_one_template(corpus):
     assert {r.doc_id for r in got if r.removed_lines} == {max(place[i], place[j]) for i, j in alike}
 
 
+def test_lines_of_several_shared_buckets_are_paired_once(spark):
+    texts = spark.createDataFrame([(i, f"{prose(2, 40)} {i}") for i in range(4)], "id long, line string")
+    met = spark.createDataFrame([(band, i, i - 1, 0) for band in (7, 8) for i in (1, 2, 3)], "band long, id long, previous long, first long")
+    unlinked = spark.createDataFrame([], "node long, root long")
+    got = lines.unlinked_pairs(met, unlinked, lines.sketches(texts), 0.8).collect()
+    assert sorted(map(tuple, got)) == [(a, b) for a in range(4) for b in range(a + 1, 4)]
+
+
+def test_line_pairs_are_judged_like_their_shingle_sets(spark):
+    draw, texts = random.Random(5), {}
+    for i in range(120):  # invented lines with 0 to 15 replaced words, so on both sides of the threshold
+        words = prose(i % 4, 60 + i % 4 * 30).split()
+        for at in draw.sample(range(len(words)), i // 8):
+            words[at] = "".join(draw.choices("abcdefgh", k=5))
+        texts[i] = " ".join(words)
+    sets = [{t[i:i + 5] for i in range(len(t) - 4)} for t in texts.values()]
+    pairs = [(i, j) for i in range(120) for j in range(i + 1, 120)]
+    alike = {(i, j) for i, j in pairs if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    table = spark.createDataFrame(list(texts.items()), "id long, line string")
+    got = lines.similar_pairs(spark.createDataFrame(pairs, "a long, b long"), lines.sketches(table), table, 0.8).collect()
+    assert 0 < len(alike) < len(pairs) and sorted(map(tuple, got)) == sorted(alike)
+
+
 def test_hosts_are_judged_by_rule_then_reputation(spark):
     urls = ["http://A.example.NET/en/1?x", "https://b.net/", "b.net/", None, "http://example.com/de/", "http://notexample.com/de/",
             "x://k.org/fr/2", "http://b.net", *["http://bad.biz/p"] * 200, *["http://fine.biz/p"] * 200]
